@@ -13,9 +13,32 @@ from importlib import resources
 
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)
 
+# Typing rules for raw bar strings, shared by the statements:
+# @measure(x) types a measure string, @datetime(x) a datetime string.
+_TRIMMED = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_MEASURE = (
+    r"CASE WHEN regexp_full_match({t}, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))')"
+    r" THEN TRY_CAST({t} AS DOUBLE) END"
+)
+_DATETIME = (
+    r"CASE WHEN regexp_full_match({t}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})([ T]([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})(\.([0-9]+))?Z?)?')"
+    r" THEN try_strptime(substr({t}, 1, 10) || ' ' || coalesce(nullif(substr({t}, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S')"
+    r" + to_microseconds(CAST(rpad(substr(regexp_extract({t}, '\.([0-9]+)', 1), 1, 6), 6, '0') AS BIGINT)) END"
+)
+_TOKEN = re.compile(r"@(measure|datetime)\(([^()]*)\)")
+
+
+def _expand(text: str) -> str:
+    def one(m: re.Match) -> str:
+        t = _TRIMMED.format(x=m.group(2))
+        template = _MEASURE if m.group(1) == "measure" else _DATETIME
+        return template.replace("{t}", t).replace("{{", "{").replace("}}", "}")
+
+    return _TOKEN.sub(one, text)
+
 
 def sql_text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return _expand(resources.files(__package__).joinpath(f"{name}.sql").read_text())
 
 
 def _needs(text: str) -> list[str]:

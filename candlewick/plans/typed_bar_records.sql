@@ -1,26 +1,9 @@
 -- Every landed bar row typed, with valid = symbol, datetime and all five measures parse.
-WITH t AS (
-  SELECT file_name, line_no, symbol, received_at,
-         regexp_replace(datetime, '^\s+|\s+$', '', 'g') AS dt,
-         regexp_replace(open, '^\s+|\s+$', '', 'g') AS o,
-         regexp_replace(high, '^\s+|\s+$', '', 'g') AS h,
-         regexp_replace(low, '^\s+|\s+$', '', 'g') AS l,
-         regexp_replace(close, '^\s+|\s+$', '', 'g') AS c,
-         regexp_replace(volume, '^\s+|\s+$', '', 'g') AS v
-  FROM bar_records
-), typed AS (
-  SELECT file_name, line_no, symbol, received_at,
-    CASE WHEN regexp_full_match(dt, '([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?)?')
-      THEN try_strptime(substr(dt, 1, 10) || ' ' || coalesce(nullif(substr(dt, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S')
-           + to_microseconds(CAST(rpad(substr(regexp_extract(dt, '\.([0-9]+)', 1), 1, 6), 6, '0') AS BIGINT))
-    END AS datetime,
-    CASE WHEN regexp_full_match(o, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))') THEN TRY_CAST(o AS DOUBLE) END AS open,
-    CASE WHEN regexp_full_match(h, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))') THEN TRY_CAST(h AS DOUBLE) END AS high,
-    CASE WHEN regexp_full_match(l, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))') THEN TRY_CAST(l AS DOUBLE) END AS low,
-    CASE WHEN regexp_full_match(c, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))') THEN TRY_CAST(c AS DOUBLE) END AS close,
-    CASE WHEN regexp_full_match(v, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))') THEN TRY_CAST(v AS DOUBLE) END AS volume
-  FROM t
-)
-SELECT *, (symbol IS NOT NULL AND datetime IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
-           AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL) AS valid
-FROM typed
+SELECT file_name, line_no, symbol, received_at,
+       @datetime(datetime) AS datetime,
+       @measure(open) AS open, @measure(high) AS high, @measure(low) AS low,
+       @measure(close) AS close, @measure(volume) AS volume,
+       (symbol IS NOT NULL AND @datetime(datetime) IS NOT NULL AND @measure(open) IS NOT NULL
+        AND @measure(high) IS NOT NULL AND @measure(low) IS NOT NULL AND @measure(close) IS NOT NULL
+        AND @measure(volume) IS NOT NULL) AS valid
+FROM bar_records

@@ -1,12 +1,15 @@
 import os
 import sys
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 @pytest.fixture(scope="session")

@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 
 MEASURES = ("open", "high", "low", "close", "volume")
 
-# Accepted number text: signed decimal with optional exponent, or inf/infinity.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
-
-# Accepted datetime text: date, then optionally a space or T, a time,
-# fractional seconds and a Z.
-DATETIME_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"([ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?)?$"
+# Accepted number text, white space around it allowed: signed decimal with
+# optional exponent, or inf/infinity in any case.
+NUMBER_PATTERN = (
+    r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
 )
 
+# Accepted datetime text, white space around it allowed: a date alone, or a
+# date, a space or T, a time, optional fractional seconds and an optional Z.
+DATE_ONLY_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
+DATE_TIME_PATTERN = (
+    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*Z?\s*$"
+)
+CANONICAL_DATETIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -44,26 +48,31 @@ def trimmed(c: str | Column) -> Column:
 
 
 def parse_measure(c: str | Column) -> Column:
-    """A raw measure string as a double, or null when it is not valid."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    """A raw measure string as a double, or null when it is not valid.
+
+    One anchored pattern match gates the cast; the cast itself ignores the
+    surrounding white space the pattern allows.
+    """
+    x = _col(c)
+    return F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
+
+
+def canonical_datetime(c: str | Column) -> Column:
+    """Rewrite an accepted datetime shape as ``yyyy-MM-dd HH:mm:ss[.ffffff]``.
+
+    Fractions beyond microseconds are truncated. Other text is left as it is
+    and then fails the strict parse in :func:`parse_bar_datetime`.
+    """
+    date_only = F.regexp_replace(_col(c), DATE_ONLY_PATTERN, "$1 00:00:00")
+    return F.regexp_replace(date_only, DATE_TIME_PATTERN, "$1 $2$3")
 
 
 def parse_bar_datetime(c: str | Column) -> Column:
-    """A raw datetime string as a UTC timestamp, or null when it is not valid."""
-    t = trimmed(c)
-    day = F.regexp_extract(t, DATETIME_PATTERN, 1)
-    clock = F.regexp_extract(t, DATETIME_PATTERN, 3)
-    fraction = F.regexp_extract(t, DATETIME_PATTERN, 5)
-    whole = F.try_to_timestamp(
-        F.concat_ws(" ", day, F.when(clock == "", F.lit("00:00:00")).otherwise(clock)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    )
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
-    with_fraction = F.when(
-        fraction == "", whole
-    ).otherwise(F.timestamp_micros(F.unix_micros(whole) + micros))
-    return F.when(t.rlike(DATETIME_PATTERN), with_fraction)
+    """A raw datetime string as a UTC timestamp, or null when it is not valid.
+
+    The strict parse rejects impossible days and hours outside 0 to 23.
+    """
+    return F.try_to_timestamp(canonical_datetime(c), F.lit(CANONICAL_DATETIME))
 
 
 def parse_date(c: str | Column) -> Column:

@@ -81,6 +81,29 @@ def first_copy_per_hour(
     return picked.select(*keys, *[F.col(f"_bar.{m}").alias(m) for m in MEASURES])
 
 
+def first_valid_copy_per_hour(
+    typed: DataFrame,
+    order: Sequence[str],
+    keys: Sequence[str] = ("symbol", "datetime"),
+) -> DataFrame:
+    """One valid bar per key from typed rows, valid or not: the first valid copy wins.
+
+    Validity leads the ordering, so an invalid copy can only win a key that has
+    no valid copy; those keys are dropped after the aggregate. Parsing then
+    runs once, in the projection that feeds the partial aggregate, instead of
+    once in a filter and again in the projection.
+    """
+    valid = F.col("invalid_field").isNull()
+    picked = typed.groupBy(*keys).agg(
+        F.min_by(
+            F.struct(*MEASURES, valid.alias("valid")), F.struct((~valid).alias("_late"), *order)
+        ).alias("_bar")
+    )
+    return picked.where(F.col("_bar.valid")).select(
+        *keys, *[F.col(f"_bar.{m}").alias(m) for m in MEASURES]
+    )
+
+
 def finite_bars(bars: DataFrame) -> DataFrame:
     """Bars whose five measures are all finite, as the model pipelines need."""
     return bars.where(all_finite(*MEASURES))

@@ -25,8 +25,8 @@ def bar_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_bars_from(records: DataFrame) -> DataFrame:
     """Typed, valid bars from raw bar records, one per symbol and hour."""
-    valid = cleaning.valid_bars(records, keep=LANDING_ORDER)
-    return cleaning.first_copy_per_hour(valid, order=LANDING_ORDER)
+    typed = cleaning.type_bars(records, keep=LANDING_ORDER)
+    return cleaning.first_valid_copy_per_hour(typed, order=LANDING_ORDER)
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

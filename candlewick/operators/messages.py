@@ -112,9 +112,9 @@ def branch_bars(records: DataFrame, fmt: str, default_symbol: str | None) -> Dat
 
 def first_bars(records: DataFrame, fmt: str, default_symbol: str | None) -> DataFrame:
     """One valid bar per ``(symbol, datetime)`` of a branch: the earliest in arrival order."""
-    return cleaning.first_copy_per_hour(
-        branch_bars(records, fmt, default_symbol), order=ARRIVAL_ORDER
-    )
+    decoded = decode(records, default_symbol).where(F.col("format") == fmt)
+    typed = cleaning.type_bars(decoded, keep=ARRIVAL_ORDER)
+    return cleaning.first_valid_copy_per_hour(typed, order=ARRIVAL_ORDER)
 
 
 def hour_messages(bars: DataFrame) -> DataFrame:

@@ -66,5 +66,9 @@ def unscale_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest trained version of each model, as loading the model table returns it."""
-    return model_table.newest_trained(models(spark, tables_dir))
+    """The newest trained version of each model, as loading the model table returns it.
+
+    ``trained_at`` is returned as a UTC timestamp; the instant is the stored one.
+    """
+    newest = model_table.newest_trained(models(spark, tables_dir))
+    return newest.withColumn("trained_at", newest["trained_at"].cast("timestamp"))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from candlewick.functions import envelopes as env
 from candlewick.functions import payloads as pl
-from candlewick.functions.parsing import MEASURES, all_finite, parse_date, parse_measure
+from candlewick.functions.parsing import MEASURES, all_finite, parse_bar_datetime, parse_date, parse_measure
 from candlewick.operators import aggregates, cleaning, store
 from candlewick.operators.features import scaled
 from candlewick.plans import bars
@@ -116,8 +116,8 @@ def _home_raw_bars(payloads: DataFrame) -> DataFrame:
 
 def intraday_new_bars(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     """Typed, de-duplicated bars of home-market payloads that the bar store lacks."""
-    valid = cleaning.valid_bars(_home_raw_bars(payloads), keep=PAYLOAD_ORDER)
-    first = cleaning.first_copy_per_hour(valid, order=PAYLOAD_ORDER)
+    typed = cleaning.type_bars(_home_raw_bars(payloads), keep=PAYLOAD_ORDER)
+    first = cleaning.first_valid_copy_per_hour(typed, order=PAYLOAD_ORDER)
     return store.absent_from_store(first, stored)
 
 
@@ -131,12 +131,7 @@ def intraday_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that give no bars to ingest, with the reason."""
     entries = _with_entries(payloads)
-    valid_count = F.size(
-        F.filter(
-            "entries",
-            lambda e: cleaning_valid_entry(e),
-        )
-    )
+    valid_count = F.size(F.filter("entries", cleaning_valid_entry))
     reason = (
         F.when(F.col("market") != HOME_MARKET, F.lit("other_market"))
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
@@ -150,14 +145,18 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
 
 
 def cleaning_valid_entry(e) -> F.Column:
-    from candlewick.functions.parsing import parse_bar_datetime
-
+    """True for a series entry whose datetime and five measures all parse."""
     ok = parse_bar_datetime(e["datetime"]).isNotNull()
     for m in MEASURES:
         ok = ok & parse_measure(e[m]).isNotNull()
     return ok
 
 
+def intraday_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed intraday payloads that give no bar to ingest, with the reason."""
+    return payload_rejects(quote_payloads(spark, tables_dir))
+
+
 def daily_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(use_utc(spark), tables_dir, "daily_payloads")
 

@@ -157,34 +157,34 @@ def promotion(models: DataFrame, predictions: DataFrame, bars: DataFrame) -> Dat
     """Whether each newest trained version replaces the one before, by strictly lower MSE.
 
     Both versions are compared only on hours that have a clean bar and a
-    forecast from each.
+    forecast from each. Forecasts are scored once and tagged with their role;
+    one aggregate per hour finds the common hours and one per model sums the
+    squared errors over them.
     """
     pairs = candidate_and_incumbent(models)
-    s = scored(predictions, bars).select("symbol", "model_name", "version", "datetime", (F.col("e") ** 2).alias("e2"))
-    cand = s.join(
-        pairs.select("symbol", "model_name", F.col("candidate_version").alias("version")),
-        ["symbol", "model_name", "version"],
-    )
-    inc = s.join(
+    roles = pairs.select(
+        "symbol", "model_name", F.col("candidate_version").alias("version"), F.lit("candidate").alias("role")
+    ).unionByName(
         pairs.where(F.col("incumbent_version").isNotNull()).select(
-            "symbol", "model_name", F.col("incumbent_version").alias("version")
-        ),
-        ["symbol", "model_name", "version"],
-    )
-    hour_keys = ["symbol", "model_name", "datetime"]
-    common = cand.select(*hour_keys).distinct().join(inc.select(*hour_keys).distinct(), hour_keys)
-    cand_mse = cand.join(common, hour_keys, "left_semi").groupBy("symbol", "model_name").agg(
-        F.avg("e2").alias("candidate_mse")
-    )
-    inc_mse = inc.join(common, hour_keys, "left_semi").groupBy("symbol", "model_name").agg(
-        F.avg("e2").alias("incumbent_mse")
-    )
-    n_common = common.groupBy("symbol", "model_name").agg(F.count(F.lit(1)).alias("common_hours"))
-    out = (
-        pairs.join(cand_mse, ["symbol", "model_name"], "left")
-        .join(inc_mse, ["symbol", "model_name"], "left")
-        .join(n_common, ["symbol", "model_name"], "left")
-    )
+            "symbol", "model_name", F.col("incumbent_version").alias("version"), F.lit("incumbent").alias("role")
+        )
+    )
+    s = scored(predictions, bars).join(roles, ["symbol", "model_name", "version"])
+    is_cand = F.col("role") == "candidate"
+    e2 = F.col("e") * F.col("e")
+    per_hour = s.groupBy("symbol", "model_name", "datetime").agg(
+        F.count_if(is_cand).alias("n_c"),
+        F.count_if(~is_cand).alias("n_i"),
+        F.sum(F.when(is_cand, e2)).alias("e2_c"),
+        F.sum(F.when(~is_cand, e2)).alias("e2_i"),
+    )
+    common = per_hour.where((F.col("n_c") > 0) & (F.col("n_i") > 0))
+    per_model = common.groupBy("symbol", "model_name").agg(
+        F.count(F.lit(1)).alias("common_hours"),
+        (F.sum("e2_c") / F.sum("n_c")).alias("candidate_mse"),
+        (F.sum("e2_i") / F.sum("n_i")).alias("incumbent_mse"),
+    )
+    out = pairs.join(per_model, ["symbol", "model_name"], "left")
     promote = (
         F.when(F.col("incumbent_version").isNull(), F.lit(True))
         .when(F.col("common_hours").isNull(), F.lit(False))

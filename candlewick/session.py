@@ -13,6 +13,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+CLUSTER_SETTINGS = {
+    # All bar times are UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones in joins, and turn a join into a broadcast only when a side
+    # measures small once it has been computed.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Read splits sized for executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Arrow batches for the model tasks, bounded so a batch fits in memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    # Stores are overwritten by date partition, never wholesale.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def configure(builder: SparkSession.Builder, settings: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply the settings the jobs are designed for to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC and return the session."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

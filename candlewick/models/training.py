@@ -299,7 +299,7 @@ def score(samples: DataFrame, models: DataFrame, time_step: int, n_features: int
         x = stack_windows(xs["x"], n_features, time_step)
         out = []
         for _, m in ms.iterrows():
-            arch = nn.architecture(m["architecture"], n_features)
+            arch = nn.architecture(m["architecture"], x.shape[2])
             pred = nn.Network(arch, np.asarray(m["weights"])).predict(x)
             out.append(
                 pd.DataFrame(

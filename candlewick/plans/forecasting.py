@@ -184,6 +184,22 @@ def model_windows(bar_rows: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def spec_groups(specs: DataFrame) -> list[tuple[str, int, int]]:
+    """The distinct (architecture, feature count, window) combinations among model specs.
+
+    Models of one combination share network shapes and are trained in one job.
+    """
+    rows = specs.select("architecture", F.size("features").alias("n"), "time_step").distinct().collect()
+    return sorted((r.architecture, int(r.n), int(r.time_step)) for r in rows)
+
+
+def _of_group(specs: DataFrame, group: tuple[str, int, int]) -> DataFrame:
+    kind, n, ts = group
+    return specs.where(
+        (F.col("architecture") == kind) & (F.size("features") == n) & (F.col("time_step") == ts)
+    )
+
+
 def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame, plan_epochs: int | None = None) -> DataFrame:
     """Fit weights for stored model specs on their symbol's bars up to ``trained_at``.
 
@@ -191,15 +207,13 @@ def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame
     window and range. Returns the specs with a ``weights`` column.
     """
     fitted = []
-    kinds = [r[0] for r in specs.select("architecture").distinct().collect()]
-    for kind in sorted(kinds):
-        of_kind = specs.where(F.col("architecture") == kind)
+    for group in spec_groups(specs):
+        kind, feats, ts = group
+        of_kind = _of_group(specs, group)
         before = bar_rows.join(
             of_kind.select("symbol", F.col("trained_at").cast("timestamp").alias("_until")), "symbol"
         ).where(F.col("datetime") <= F.col("_until")).drop("_until")
         windows = model_windows(before, of_kind)
-        feats = of_kind.select(F.max(F.size("features"))).first()[0]
-        ts = of_kind.select(F.max("time_step")).first()[0]
         base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
         epochs = plan_epochs or of_kind.select(F.max("epochs")).first()[0] or base.epochs
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, int(epochs), base.batch_size)
@@ -296,10 +310,9 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
         fitted.select("symbol", F.col("trained_at").cast("timestamp").alias("_t")), "symbol"
     ).where(F.col("datetime") > F.col("_t"))
     out = []
-    for kind in sorted(r[0] for r in fitted.select("architecture").distinct().collect()):
-        of_kind = fitted.where(F.col("architecture") == kind)
-        feats = of_kind.select(F.max(F.size("features"))).first()[0]
-        ts = of_kind.select(F.max("time_step")).first()[0]
+    for group in spec_groups(fitted):
+        kind, feats, ts = group
+        of_kind = _of_group(fitted, group)
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, 30, 30)
         mine = windows.join(of_kind.select("symbol"), "symbol", "left_semi")
         state = train(spark, mine.select("symbol", "datetime", "x", "label"), plan, of_kind.select("symbol", "weights"))
@@ -395,10 +408,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = series.holdout_split(windows)
     validation = split.where(F.col("split") == "validation")
     results = []
-    for kind in sorted(r[0] for r in incumbent.select("architecture").distinct().collect()):
-        mine = incumbent.where(F.col("architecture") == kind)
-        feats = mine.select(F.max(F.size("features"))).first()[0]
-        ts = mine.select(F.max("time_step")).first()[0]
+    for group in spec_groups(incumbent):
+        kind, feats, ts = group
+        mine = _of_group(incumbent, group)
         base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, base.epochs, base.batch_size)
         train_rows = split.where(F.col("split") == "train").join(mine.select("symbol"), "symbol", "left_semi")

@@ -327,3 +327,27 @@ def test_documents_round_trip_to_bars(spark):
     bars = _series(spark)
     back = store.unnest_documents(store.nest_documents(bars))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, bars.select(*back.columns).collect()))
+
+
+def test_landed_json_lines_read_as_raw_bar_records(spark, workdir):
+    from candlewick.sources.landed import read_bar_files
+
+    folder = f"{workdir}/landing"
+    import os
+
+    os.makedirs(folder)
+    # Made-up landing file for the test: a revision, an unquoted number and a broken line.
+    lines = [
+        '{"symbol": "S", "datetime": "2026-03-01 00:00:00", "open": "1", "high": "1", "low": "1", "close": "1", "volume": "1"}',
+        '{"symbol": "S", "datetime": "2026-03-01 00:00:00", "open": "2", "high": "2", "low": "2", "close": "2", "volume": "2"}',
+        '{"symbol": "S", "datetime": "2026-03-01 01:00:00", "open": 3, "high": "3", "low": "3", "close": "3", "volume": "3"}',
+        '{"symbol": "S", "datetime": ',
+    ]
+    with open(f"{folder}/part-1.jsonl", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    records = read_bar_files(spark, folder)
+    rows = records.orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [1, 2, 3, 4]
+    assert rows[2].open == "3"
+    clean = sorted((r.datetime.hour, r.close) for r in bar_jobs.clean_bars_from(records).collect())
+    assert clean == [(0, 1.0), (1, 3.0)]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
-from candlewick.session import scratch_path
+from candlewick.session import scratch_path, ship_package
 
 STATE_SCHEMA = (
     "symbol string, epoch int, weights array<double>, m array<double>, v array<double>, t int, "
@@ -54,7 +54,7 @@ class TrainingPlan:
     batch_size: int = 30
     seed: int = 0
     shard_size: int = 1024
-    local_epochs: int = 5
+    local_epochs: int = 10
     monitor: str = "mape"
 
     def arch(self) -> nn.Architecture:
@@ -162,7 +162,7 @@ def _local_fit(plan: TrainingPlan, round_epochs: int):
     return fit_shard
 
 
-def _merge_shards(plan: TrainingPlan, previous: DataFrame):
+def _merge_shards(plan: TrainingPlan):
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         symbol = pdf["symbol"].iloc[0]
         n = pdf["n"].to_numpy(dtype=np.float64)
@@ -207,9 +207,7 @@ def _merge_shards(plan: TrainingPlan, previous: DataFrame):
     return merge
 
 
-def training_round(
-    spark: SparkSession, sharded: DataFrame, state: DataFrame, plan: TrainingPlan, round_epochs: int
-) -> DataFrame:
+def training_round(sharded: DataFrame, state: DataFrame, plan: TrainingPlan, round_epochs: int) -> DataFrame:
     """One round: fit every shard from its symbol's state, then average per symbol."""
     shards = sharded.select(
         F.col("symbol").alias("_symbol"), F.col("shard").alias("_shard")
@@ -231,11 +229,10 @@ def training_round(
         F.col("best_epoch").alias("prev_best_epoch"),
         F.col("history").alias("prev_history"),
     )
-    merged_schema = STATE_SCHEMA
     return (
         fitted.join(carried, "symbol")
         .groupBy("symbol")
-        .applyInPandas(_merge_shards(plan, state), merged_schema)
+        .applyInPandas(_merge_shards(plan), STATE_SCHEMA)
     )
 
 
@@ -258,6 +255,7 @@ def train(
     ``best_weights`` being the weights of the epoch with the lowest monitored
     training metric and ``history`` the per-epoch training metrics.
     """
+    ship_package(spark)
     sharded = _materialise(spark, shard_samples(samples, plan), "training-shards")
     state = _initial_state(sharded, plan)
     if initial is not None:
@@ -279,11 +277,26 @@ def train(
     done = 0
     while done < plan.epochs:
         step = min(plan.local_epochs, plan.epochs - done)
-        state = _materialise(spark, training_round(spark, sharded, state, plan, step), "training-state")
+        state = _materialise(spark, training_round(sharded, state, plan, step), "training-state")
         done += step
     return state
 
 
+def train_many(spark: SparkSession, jobs: Sequence[tuple[DataFrame, TrainingPlan, DataFrame | None]]) -> list[DataFrame]:
+    """Run several independent trainings at once, one driver thread each.
+
+    Models of different shapes train in separate jobs; submitting them from
+    parallel threads lets Spark schedule their tasks side by side instead of
+    leaving cores idle while one group finishes.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [train(spark, *job) for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return list(pool.map(lambda job: train(spark, *job), jobs))
+
+
 def score(samples: DataFrame, models: DataFrame, time_step: int, n_features: int) -> DataFrame:
     """One prediction per sample window and model of its symbol, in scaled units.
 
@@ -292,6 +305,8 @@ def score(samples: DataFrame, models: DataFrame, time_step: int, n_features: int
     cogroup by symbol, so weights travel once per symbol and task.
     """
 
+    ship_package(samples.sparkSession)
+
     def predict(xs: pd.DataFrame, ms: pd.DataFrame) -> pd.DataFrame:
         if xs.empty or ms.empty:
             return pd.DataFrame(columns=["symbol", "model_name", "version", "datetime", "prediction"])

@@ -20,6 +20,7 @@ RAW_BAR_COLUMNS = ("symbol", "datetime", *MEASURES)
 
 
 def bar_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed bar records table."""
     return read_table(use_utc(spark), tables_dir, "bar_records")
 
 
@@ -40,6 +41,7 @@ def quarantined_bar_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finite_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars whose five measures are all finite, the input of every model step."""
     return cleaning.finite_bars(clean_bars(spark, tables_dir))
 
 
@@ -66,14 +68,17 @@ def vector_to_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def close_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar's close change: the difference from the previous close divided by 100."""
     return series.close_change(clean_bars(spark, tables_dir))
 
 
 def true_percent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar's percentage change from the previous close; null after a zero close."""
     return series.true_percent_change(clean_bars(spark, tables_dir))
 
 
 def daily_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean close of each bar and the 23 before it; null until 24 bars exist."""
     return series.moving_average(clean_bars(spark, tables_dir), 24, "ma_24")
 
 
@@ -102,55 +107,67 @@ def scaled_close_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last fifth of each symbol's finite bars in time is 'validation', the rest 'train'."""
     return series.holdout_split(finite_clean_bars(spark, tables_dir)).select(
         "symbol", "datetime", "split"
     )
 
 
 def three_way_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's finite bars split in time 70 / 15 / 15 into train, validation and test."""
     return series.three_way_split(finite_clean_bars(spark, tables_dir)).select(
         "symbol", "datetime", "split"
     )
 
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible order of each symbol's bars within their split (MD5 of seed, symbol, time)."""
     return series.seeded_shuffle(holdout_split(spark, tables_dir), seed=0)
 
 
 def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps of more than one hour between consecutive bars of a symbol."""
     return series.missing_hours(clean_bars(spark, tables_dir))
 
 
 def symbol_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: span of its bars, bars present, hours expected and missing."""
     return series.coverage(clean_bars(spark, tables_dir))
 
 
 def last_close_baseline_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of forecasting each close by the previous one, the baseline models must beat."""
     bars = clean_bars(spark, tables_dir).where(is_finite("close"))
     return series.last_close_baseline(bars)
 
 
 def day_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per symbol and UTC date: OHLC of the day, summed volume and bar count."""
     return aggregates.day_record(clean_bars(spark, tables_dir))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five bars by symbol and time."""
     return aggregates.preview(clean_bars(spark, tables_dir), 5)
 
 
 def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's newest bar with its number of bars."""
     return aggregates.latest_bar(clean_bars(spark, tables_dir))
 
 
 def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose values contradict each other, with the first rule broken."""
     return aggregates.ohlc_violations(clean_bars(spark, tables_dir))
 
 
 def active_symbols_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct symbols with a bar on each UTC date."""
     return aggregates.active_symbols_per_day(clean_bars(spark, tables_dir))
 
 
 def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol as written: rows, invalid and valid rows, hours, repeats and conflicting hours."""
     return aggregates.quality_report(cleaning.type_bars(bar_records(spark, tables_dir)))
 
 
@@ -162,8 +179,10 @@ def valid_bar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conflicting_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours delivered with different values, their range of closes and the close kept."""
     return aggregates.conflicting_revisions(valid_bar_rows(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, valid rows that landed more than a day after their hour, and the worst delay."""
     return aggregates.late_arrivals(valid_bar_rows(spark, tables_dir))

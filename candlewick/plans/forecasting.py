@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import MEASURES
 from candlewick.models import network as nn
-from candlewick.models.training import TrainingPlan, epoch_log, score, train
+from candlewick.models.training import TrainingPlan, epoch_log, score, train, train_many
 from candlewick.operators import cleaning, samples, series, store
 from candlewick.operators.features import scaled, unscaled
 from candlewick.plans import bars, topic
@@ -28,26 +28,6 @@ from candlewick.session import use_utc
 STACKED_PLAN = TrainingPlan(nn.STACKED, MEASURES, time_step=24, epochs=30, batch_size=30)
 BIDIRECTIONAL_PLAN = TrainingPlan(nn.BIDIRECTIONAL, MEASURES, time_step=24, epochs=40, batch_size=60)
 
-MODEL_SCHEMA_COLUMNS = (
-    "symbol",
-    "model_name",
-    "version",
-    "architecture",
-    "time_step",
-    "features",
-    "feature_min",
-    "feature_max",
-    "epochs",
-    "trained_at",
-    "status",
-    "best_epoch",
-    "n_train",
-    "loss",
-    "mae",
-    "mape",
-    "weights",
-)
-
 
 def training_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finite clean bars from landed files, plus train-message bars for hours the files lack."""
@@ -203,10 +183,11 @@ def _of_group(specs: DataFrame, group: tuple[str, int, int]) -> DataFrame:
 def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame, plan_epochs: int | None = None) -> DataFrame:
     """Fit weights for stored model specs on their symbol's bars up to ``trained_at``.
 
-    One training job per architecture; each model keeps its stored features,
-    window and range. Returns the specs with a ``weights`` column.
+    One training job per network shape, all submitted at once; each model
+    keeps its stored features, window and range. Returns the specs with a
+    ``weights`` column.
     """
-    fitted = []
+    jobs, groups = [], []
     for group in spec_groups(specs):
         kind, feats, ts = group
         of_kind = _of_group(specs, group)
@@ -217,8 +198,13 @@ def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame
         base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
         epochs = plan_epochs or of_kind.select(F.max("epochs")).first()[0] or base.epochs
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, int(epochs), base.batch_size)
-        state = train(spark, windows.select("symbol", "datetime", "x", "label"), plan)
-        fitted.append(of_kind.join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol"))
+        jobs.append((windows.select("symbol", "datetime", "x", "label"), plan, None))
+        groups.append(of_kind)
+    states = train_many(spark, jobs)
+    fitted = [
+        of_kind.join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol")
+        for of_kind, state in zip(groups, states)
+    ]
     out = fitted[0]
     for df in fitted[1:]:
         out = out.unionByName(df)
@@ -309,13 +295,16 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = model_windows(bar_rows, fitted).join(
         fitted.select("symbol", F.col("trained_at").cast("timestamp").alias("_t")), "symbol"
     ).where(F.col("datetime") > F.col("_t"))
-    out = []
+    jobs, groups = [], []
     for group in spec_groups(fitted):
         kind, feats, ts = group
         of_kind = _of_group(fitted, group)
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, 30, 30)
         mine = windows.join(of_kind.select("symbol"), "symbol", "left_semi")
-        state = train(spark, mine.select("symbol", "datetime", "x", "label"), plan, of_kind.select("symbol", "weights"))
+        jobs.append((mine.select("symbol", "datetime", "x", "label"), plan, of_kind.select("symbol", "weights")))
+        groups.append((of_kind, mine))
+    out = []
+    for (of_kind, mine), state in zip(groups, train_many(spark, jobs)):
         newest = mine.groupBy("symbol").agg(F.max("datetime").alias("_new_t"))
         out.append(
             of_kind.join(state.select("symbol", "best_epoch", "n_train", F.col("best_weights").alias("_w")), "symbol")
@@ -407,20 +396,26 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = model_windows(history, incumbent).join(new_keys, ["symbol", "datetime"], "left_semi")
     split = series.holdout_split(windows)
     validation = split.where(F.col("split") == "validation")
-    results = []
+    jobs, groups = [], []
     for group in spec_groups(incumbent):
         kind, feats, ts = group
         mine = _of_group(incumbent, group)
         base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
         plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, base.epochs, base.batch_size)
         train_rows = split.where(F.col("split") == "train").join(mine.select("symbol"), "symbol", "left_semi")
-        state = train(spark, train_rows.select("symbol", "datetime", "x", "label"), plan, mine.select("symbol", "weights"))
+        jobs.append((train_rows.select("symbol", "datetime", "x", "label"), plan, mine.select("symbol", "weights")))
+        groups.append((mine, feats, ts))
+    results = []
+    for (mine, feats, ts), state in zip(groups, train_many(spark, jobs)):
         candidate = mine.drop("weights").join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol")
         candidate = candidate.withColumn("version", F.col("version") + 1)
         val = validation.join(mine.select("symbol"), "symbol", "left_semi").select("symbol", "datetime", "x", "label")
         inc_pred = score(val.select("symbol", "datetime", "x"), mine, ts, feats).join(val, ["symbol", "datetime"])
         cand_pred = score(val.select("symbol", "datetime", "x"), candidate, ts, feats).join(val, ["symbol", "datetime"])
-        inc_mse = inc_pred.groupBy("symbol").agg(F.avg((F.col("label") - F.col("prediction")) ** 2).alias("incumbent_mse"), F.count(F.lit(1)).alias("validation_samples"))
+        inc_mse = inc_pred.groupBy("symbol").agg(
+            F.avg((F.col("label") - F.col("prediction")) ** 2).alias("incumbent_mse"),
+            F.count(F.lit(1)).alias("validation_samples"),
+        )
         cand_mse = cand_pred.groupBy("symbol").agg(F.avg((F.col("label") - F.col("prediction")) ** 2).alias("candidate_mse"))
         results.append(
             mine.select("symbol", "model_name", F.col("version").alias("incumbent_version"))

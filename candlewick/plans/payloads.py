@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from candlewick.functions import envelopes as env
 from candlewick.functions import payloads as pl
 from candlewick.functions.parsing import MEASURES, all_finite, parse_bar_datetime, parse_date, parse_measure
-from candlewick.operators import aggregates, cleaning, store
+from candlewick.operators import aggregates, cleaning, features, store
 from candlewick.operators.features import scaled
 from candlewick.plans import bars
 from candlewick.session import use_utc
@@ -198,7 +198,7 @@ def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each daily bar's six values packed into one ordered feature array."""
     daily = daily_bars(spark, tables_dir)
-    return daily.select("symbol", "date", F.array(*DAILY_VALUES).alias("features"))
+    return daily.select("symbol", "date", features.assemble(DAILY_VALUES).alias("features"))
 
 
 def scale_skip_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:

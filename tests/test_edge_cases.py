@@ -351,3 +351,36 @@ def test_landed_json_lines_read_as_raw_bar_records(spark, workdir):
     assert rows[2].open == "3"
     clean = sorted((r.datetime.hour, r.close) for r in bar_jobs.clean_bars_from(records).collect())
     assert clean == [(0, 1.0), (1, 3.0)]
+
+
+def test_train_messages_publish_and_decode_back_in_time_order(spark, workdir):
+    tables = _payload_table(spark, workdir, [json.dumps(INTRADAY)])
+    sink = f"{workdir}/topic"
+    publish(payload_jobs.history_messages(spark, tables), sink)
+    decoded = messages.decode(read_topic(spark, sink)).orderBy("position").collect()
+    rows = payload_jobs.history_publish(spark, tables).orderBy("position").collect()
+    assert [(d.format, d.datetime, d.close) for d in decoded] == [("train", r.datetime, r.close) for r in rows]
+
+
+def test_ranges_fitted_elsewhere_scale_like_the_window_fit(spark):
+    bars = _series(spark).unionByName(_series(spark, "OTHER", (3, 1, 2, 5, 4)))
+    by_window = features.scale_in_place(bars)
+    by_ranges = features.apply_ranges(bars, features.fit_ranges(bars))
+    key = ["symbol", "datetime"]
+    assert sorted(map(tuple, by_window.orderBy(key).collect())) == sorted(
+        map(tuple, by_ranges.select(*by_window.columns).orderBy(key).collect())
+    )
+
+
+def test_history_samples_are_scaled_with_their_training_ranges(spark, sf001):
+    from candlewick.plans import topic
+
+    ranges = {r.symbol: r for r in topic.history_training_ranges(spark, sf001).collect()}
+    samples = topic.history_training_samples(spark, sf001)
+    assert samples.count() > 0
+    train_labels = samples.where("split = 'train'").groupBy("symbol").agg(
+        F.min("label").alias("lo"), F.max("label").alias("hi")
+    )
+    for r in train_labels.collect():
+        assert r.symbol in ranges
+        assert -1e-12 <= r.lo and r.hi <= 1 + 1e-12

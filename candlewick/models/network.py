@@ -36,6 +36,35 @@ BETA_2 = 0.999
 EPSILON = 1e-7
 
 
+_BLAS_LIMITED = False
+
+
+def limit_blas_threads() -> None:
+    """Run NumPy's matrix products on one thread in this process.
+
+    The networks multiply small matrices, where a multithreaded BLAS spends
+    more time coordinating threads than computing; and each Spark task is
+    already one of many running side by side. Works with the OpenBLAS that
+    NumPy bundles; elsewhere it does nothing.
+    """
+    global _BLAS_LIMITED
+    if _BLAS_LIMITED:
+        return
+    _BLAS_LIMITED = True
+    import ctypes
+    import glob
+    import os
+
+    libdir = os.path.join(os.path.dirname(np.__file__), os.pardir, "numpy.libs")
+    for path in glob.glob(os.path.join(libdir, "*openblas*")):
+        lib = ctypes.CDLL(path)
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads"):
+            setter = getattr(lib, name, None)
+            if setter is not None:
+                setter(1)
+                return
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * z) + 1.0)
 
@@ -117,60 +146,64 @@ def initial_weights(arch: Architecture, seed: int) -> np.ndarray:
 
 
 def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
-    """Run one LSTM over ``x (batch, steps, inputs)``; return all hidden states and a cache."""
-    batch, steps, _ = x.shape
-    u = U.shape[0]
-    h = np.zeros((batch, u))
-    c = np.zeros((batch, u))
-    xw = x @ W + b
-    hs = np.empty((batch, steps, u))
-    cs = np.empty((batch, steps, u))
-    gates = np.empty((batch, steps, 4 * u))
+    """Run LSTMs over ``x (directions, batch, steps, inputs)``, one per leading index.
+
+    The directions of a bidirectional layer advance together, so every step
+    is one batched matrix product for both.
+    """
+    dirs, batch, steps, _ = x.shape
+    u = U.shape[1]
+    h = np.zeros((dirs, batch, u))
+    c = np.zeros((dirs, batch, u))
+    xw = x @ W[:, None] + b[:, None, None, :]
+    hs = np.empty((dirs, batch, steps, u))
+    cs = np.empty((dirs, batch, steps, u))
+    gates = np.empty((dirs, batch, steps, 4 * u))
     for t in range(steps):
-        z = xw[:, t] + h @ U
+        z = xw[:, :, t] + h @ U
         a = _sigmoid(z)
-        a[:, 2 * u : 3 * u] = np.tanh(z[:, 2 * u : 3 * u])
-        c = a[:, u : 2 * u] * c + a[:, :u] * a[:, 2 * u : 3 * u]
-        h = a[:, 3 * u :] * np.tanh(c)
-        gates[:, t] = a
-        cs[:, t] = c
-        hs[:, t] = h
+        a[..., 2 * u : 3 * u] = np.tanh(z[..., 2 * u : 3 * u])
+        c = a[..., u : 2 * u] * c + a[..., :u] * a[..., 2 * u : 3 * u]
+        h = a[..., 3 * u :] * np.tanh(c)
+        gates[:, :, t] = a
+        cs[:, :, t] = c
+        hs[:, :, t] = h
     return hs, (cs, gates)
 
 
 def _lstm_backward(x, W, U, cache, dhs, hs):
-    """Gradients of one LSTM given ``dloss/dh`` at every step."""
+    """Gradients of the LSTMs of :func:`_lstm_forward` given ``dloss/dh`` at every step."""
     cs, gates = cache
-    batch, steps, inputs = x.shape
-    u = U.shape[0]
-    i, f, g, o = (gates[:, :, k * u : (k + 1) * u] for k in range(4))
+    dirs, batch, steps, inputs = x.shape
+    u = U.shape[1]
+    i, f, g, o = (gates[..., k * u : (k + 1) * u] for k in range(4))
     tc = np.tanh(cs)
-    c_prev = np.concatenate([np.zeros((batch, 1, u)), cs[:, :-1]], axis=1)
-    h_prev = np.concatenate([np.zeros((batch, 1, u)), hs[:, :-1]], axis=1)
+    c_prev = np.concatenate([np.zeros((dirs, batch, 1, u)), cs[:, :, :-1]], axis=2)
+    h_prev = np.concatenate([np.zeros((dirs, batch, 1, u)), hs[:, :, :-1]], axis=2)
     dc_from_h = o * (1.0 - tc * tc)
     dz_o_from_h = tc * o * (1.0 - o)
     dz_i_from_c = g * i * (1.0 - i)
     dz_f_from_c = c_prev * f * (1.0 - f)
     dz_g_from_c = i * (1.0 - g * g)
-    dz_all = np.empty((batch, steps, 4 * u))
-    dh_next = np.zeros((batch, u))
-    dc_next = np.zeros((batch, u))
-    UT = U.T
+    dz_all = np.empty((dirs, batch, steps, 4 * u))
+    dh_next = np.zeros((dirs, batch, u))
+    dc_next = np.zeros((dirs, batch, u))
+    UT = U.transpose(0, 2, 1)
     for t in range(steps - 1, -1, -1):
-        dh = dhs[:, t] + dh_next
-        dc = dh * dc_from_h[:, t] + dc_next
-        dz = dz_all[:, t]
-        dz[:, :u] = dc * dz_i_from_c[:, t]
-        dz[:, u : 2 * u] = dc * dz_f_from_c[:, t]
-        dz[:, 2 * u : 3 * u] = dc * dz_g_from_c[:, t]
-        dz[:, 3 * u :] = dh * dz_o_from_h[:, t]
-        dc_next = dc * f[:, t]
+        dh = dhs[:, :, t] + dh_next
+        dc = dh * dc_from_h[:, :, t] + dc_next
+        dz = dz_all[:, :, t]
+        dz[..., :u] = dc * dz_i_from_c[:, :, t]
+        dz[..., u : 2 * u] = dc * dz_f_from_c[:, :, t]
+        dz[..., 2 * u : 3 * u] = dc * dz_g_from_c[:, :, t]
+        dz[..., 3 * u :] = dh * dz_o_from_h[:, :, t]
+        dc_next = dc * f[:, :, t]
         dh_next = dz @ UT
-    flat_dz = dz_all.reshape(-1, 4 * u)
-    dW = x.reshape(-1, inputs).T @ flat_dz
-    dU = h_prev.reshape(-1, u).T @ flat_dz
-    db = flat_dz.sum(axis=0)
-    dx = dz_all @ W.T
+    flat_dz = dz_all.reshape(dirs, -1, 4 * u)
+    dW = x.reshape(dirs, -1, inputs).transpose(0, 2, 1) @ flat_dz
+    dU = h_prev.reshape(dirs, -1, u).transpose(0, 2, 1) @ flat_dz
+    db = flat_dz.sum(axis=1)
+    dx = dz_all @ W.transpose(0, 2, 1)[:, None]
     return dx, dW, dU, db
 
 
@@ -190,15 +223,15 @@ class Network:
         p = self.p
         caches = []
         h = x
+        dirs = self._directions()
         for layer in range(len(self.arch.units)):
-            outs = []
-            layer_cache = []
-            for d in self._directions():
-                seq = h if d == "f" else h[:, ::-1]
-                hs, cache = _lstm_forward(seq, p[f"l{layer}{d}_W"], p[f"l{layer}{d}_U"], p[f"l{layer}{d}_b"])
-                layer_cache.append((d, seq, cache, hs))
-                outs.append(hs if d == "f" else hs[:, ::-1])
-            caches.append((h, layer_cache))
+            seqs = np.stack([h if d == "f" else h[:, ::-1] for d in dirs])
+            W = np.stack([p[f"l{layer}{d}_W"] for d in dirs])
+            U = np.stack([p[f"l{layer}{d}_U"] for d in dirs])
+            b = np.stack([p[f"l{layer}{d}_b"] for d in dirs])
+            hs, cache = _lstm_forward(seqs, W, U, b)
+            caches.append((h, seqs, (W, U), cache, hs))
+            outs = [hs[k] if d == "f" else hs[k][:, ::-1] for k, d in enumerate(dirs)]
             h = np.concatenate(outs, axis=2) if len(outs) > 1 else outs[0]
         if self.arch.kind == STACKED:
             feat = h[:, -1]
@@ -249,21 +282,23 @@ class Network:
                 np.take_along_axis(dseq, head["arg"][:, None, :], axis=1) + dmax[:, None, :],
                 axis=1,
             )
+        dirs = self._directions()
         for layer in reversed(range(len(self.arch.units))):
-            layer_in, layer_cache = caches[layer]
+            layer_in, seqs, (W, U), cache, hs = caches[layer]
             u = self.arch.units[layer]
+            parts = np.stack(
+                [
+                    dseq[:, :, k * u : (k + 1) * u] if d == "f" else dseq[:, :, k * u : (k + 1) * u][:, ::-1]
+                    for k, d in enumerate(dirs)
+                ]
+            )
+            dx, dW, dU, db = _lstm_backward(seqs, W, U, cache, parts, hs)
             dinput = np.zeros_like(layer_in)
-            for k, (d, seq_in, cache, hs_out) in enumerate(layer_cache):
-                part = dseq[:, :, k * u : (k + 1) * u]
-                if d == "b":
-                    part = part[:, ::-1]
-                dx, dW, dU, db = _lstm_backward(
-                    seq_in, p[f"l{layer}{d}_W"], p[f"l{layer}{d}_U"], cache, part, hs_out
-                )
-                grads[f"l{layer}{d}_W"] = dW
-                grads[f"l{layer}{d}_U"] = dU
-                grads[f"l{layer}{d}_b"] = db
-                dinput += dx if d == "f" else dx[:, ::-1]
+            for k, d in enumerate(dirs):
+                grads[f"l{layer}{d}_W"] = dW[k]
+                grads[f"l{layer}{d}_U"] = dU[k]
+                grads[f"l{layer}{d}_b"] = db[k]
+                dinput += dx[k] if d == "f" else dx[k][:, ::-1]
             dseq = dinput
         return pack(self.arch, grads)
 
@@ -318,6 +353,7 @@ def fit(
     weights of the epoch with the lowest value of that training metric are
     returned (ties go to the earlier epoch); otherwise the last epoch's.
     """
+    limit_blas_threads()
     rng = np.random.default_rng(seed)
     opt = Adam(arch.size())
     w = np.array(weights, dtype=np.float64)

@@ -115,6 +115,7 @@ def _local_fit(plan: TrainingPlan, round_epochs: int):
     arch = plan.arch()
 
     def fit_shard(samples: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        nn.limit_blas_threads()
         if samples.empty or state.empty:
             return pd.DataFrame(columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
         s = state.iloc[0]
@@ -308,6 +309,7 @@ def score(samples: DataFrame, models: DataFrame, time_step: int, n_features: int
     ship_package(samples.sparkSession)
 
     def predict(xs: pd.DataFrame, ms: pd.DataFrame) -> pd.DataFrame:
+        nn.limit_blas_threads()
         if xs.empty or ms.empty:
             return pd.DataFrame(columns=["symbol", "model_name", "version", "datetime", "prediction"])
         xs = xs.sort_values("datetime")

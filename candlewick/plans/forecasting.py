@@ -364,7 +364,7 @@ def trained_epochs(trained: DataFrame) -> DataFrame:
 
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Refresh each symbol from its cached day of bars: store, average, retrain and validate.
 
     For every symbol with cached bars the bar store lacks: the new bars are
@@ -381,7 +381,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     use_utc(spark)
     order = ("written_at", "snapshot_id", "position")
-    raw = pl.cached_raw_bars(pl.cache_snapshots(spark, tables_dir))
+    snapshots = pl.cache_snapshots(spark, tables_dir)
+    if day is not None:
+        snapshots = snapshots.where(F.to_date("written_at") == F.lit(day).cast("date"))
+    raw = pl.cached_raw_bars(snapshots)
     cached = cleaning.first_valid_copy_per_hour(cleaning.type_bars(raw, keep=order), order)
     docs = stored_bars(spark, tables_dir)
     new = store.absent_from_store(cleaning.finite_bars(cached), docs.select("symbol", "date", "time"))

@@ -82,6 +82,17 @@ def absent_from_store(bars: DataFrame, stored: DataFrame) -> DataFrame:
     return keyed.join(stored_keys, cond, "left_anti").drop("_date", "_time")
 
 
+def on_dates_of(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """The stored documents on the UTC dates the given bars fall on.
+
+    The distinct dates of a batch are few (bounded by the calendar, not by the
+    data), so they are gathered and applied as a literal filter: on a store
+    partitioned by ``date`` only those partitions are listed and read.
+    """
+    dates = [r[0] for r in bars.select(date_text(F.col("datetime"))).distinct().collect()]
+    return stored.where(F.col("date").isin(dates))
+
+
 def documents_for_symbol(stored: DataFrame, symbol: str) -> DataFrame:
     """All documents of one symbol, compared exactly; the filter reaches the Parquet scan."""
     return flat_documents(stored.where(F.col("symbol") == F.lit(symbol)))

@@ -82,8 +82,11 @@ def load_landed_bars(
     """
     use_utc(spark)
     current = _current(spark, store_path)
-    candidates = bars.clean_bars_from(records)
-    fresh = candidates if current is None else store.absent_from_store(candidates, current)
+    candidates = _checkpointed(spark, bars.clean_bars_from(records), "landed-candidates")
+    if current is None:
+        fresh = candidates
+    else:
+        fresh = store.absent_from_store(candidates, store.on_dates_of(current, candidates))
     docs = sink.new_doc_ids(store.nest_documents(fresh))
     run = _checkpointed(spark, docs, "landed-bars")
     sink.append_documents(run, store_path)

@@ -210,8 +210,8 @@ def model_close_range(models: DataFrame) -> DataFrame:
         "model_name",
         "version",
         F.col("trained_at").cast("timestamp").alias("trained_at"),
-        F.element_at("feature_min", idx.cast("int")).alias("close_min"),
-        F.element_at("feature_max", idx.cast("int")).alias("close_max"),
+        F.try_element_at("feature_min", idx.cast("int")).alias("close_min"),
+        F.try_element_at("feature_max", idx.cast("int")).alias("close_max"),
     )
 
 

@@ -125,7 +125,7 @@ def scaled_vector(model_features: Column, feature_min: Column, feature_max: Colu
     return F.transform(
         model_features,
         lambda f, i: scaled(
-            F.element_at(values, f), F.element_at(feature_min, i + 1), F.element_at(feature_max, i + 1)
+            F.try_element_at(values, f), F.try_element_at(feature_min, i + 1), F.try_element_at(feature_max, i + 1)
         ),
     )
 
@@ -160,7 +160,7 @@ def model_windows(bar_rows: DataFrame, specs: DataFrame) -> DataFrame:
         "version",
         "datetime",
         F.slice("_prev", F.size("_prev") - F.col("time_step") + 1, F.col("time_step")).alias("x"),
-        F.element_at("v", F.col("_close_at")).alias("label"),
+        F.try_element_at("v", F.col("_close_at")).alias("label"),
     )
 
 
@@ -221,7 +221,7 @@ def stored_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _close_range(df: DataFrame) -> tuple[Column, Column]:
     idx = F.array_position("features", "close").cast("int")
-    return F.element_at("feature_min", idx), F.element_at("feature_max", idx)
+    return F.try_element_at("feature_min", idx), F.try_element_at("feature_max", idx)
 
 
 def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

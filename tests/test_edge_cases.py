@@ -384,3 +384,15 @@ def test_history_samples_are_scaled_with_their_training_ranges(spark, sf001):
     for r in train_labels.collect():
         assert r.symbol in ranges
         assert -1e-12 <= r.lo and r.hi <= 1 + 1e-12
+
+
+def test_loading_intraday_payloads_twice_appends_nothing(spark, workdir):
+    tables = _payload_table(spark, workdir, [json.dumps(INTRADAY), '{"Note": "busy"}'])
+    payloads = spark.read.parquet(f"{tables}/quote_payloads.parquet")
+    target, rejects = f"{workdir}/store", f"{workdir}/rejects"
+    first = store_jobs.load_intraday_payloads(spark, payloads, target, rejects)
+    assert sorted(r.time for r in first.collect()) == ["00:00:00", "01:00:00", "02:00:00"]
+    assert store_jobs.load_intraday_payloads(spark, payloads, target).count() == 0
+    assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["no_series"]
+    kept = {r.time: r.OHLCV.close for r in spark.read.parquet(target).collect()}
+    assert kept["01:00:00"] == 111.0

@@ -72,3 +72,28 @@ def model_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     newest = model_table.newest_trained(models(spark, tables_dir))
     return newest.withColumn("trained_at", newest["trained_at"].cast("timestamp"))
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model version: distinct finite forecasts, how many a clean bar can score, and the rest.
+
+    A forecast can be scored only once its hour has a clean bar with a finite
+    close; unscored forecasts are future hours or hours the feed never
+    delivered.
+    """
+    from pyspark.sql import functions as F
+
+    from candlewick.functions.parsing import is_finite
+
+    made = evaluation.forecasts(stored_predictions(spark, tables_dir))
+    actual = bars.clean_bars(spark, tables_dir).where(is_finite("close")).select(
+        "symbol", "datetime", F.lit(True).alias("_scored")
+    )
+    joined = made.join(actual, ["symbol", "datetime"], "left")
+    return joined.groupBy(*evaluation.MODEL_KEYS).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.count("_scored").alias("scored"),
+        (F.count(F.lit(1)) - F.count("_scored")).alias("unscored"),
+        F.min("datetime").alias("first_hour"),
+        F.max("datetime").alias("last_hour"),
+    )

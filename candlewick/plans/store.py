@@ -149,3 +149,15 @@ def _checkpointed(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
     df.write.parquet(path)
     return spark.read.parquet(path)
 
+
+
+def stored_day_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day records built from the bar store itself, one per symbol and date.
+
+    Where racing writers stored a key twice, the earliest document (smallest
+    ``doc_id``) counts; documents with a missing OHLCV field are left out.
+    """
+    from candlewick.operators import aggregates
+    from candlewick.streaming.ingest import counted_documents
+
+    return aggregates.day_record(counted_documents(stored_bars(spark, tables_dir)))

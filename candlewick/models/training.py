@@ -53,7 +53,7 @@ class TrainingPlan:
     epochs: int = 30
     batch_size: int = 30
     seed: int = 0
-    shard_size: int = 1024
+    shard_size: int = 4096
     local_epochs: int = 10
     monitor: str = "mape"
 

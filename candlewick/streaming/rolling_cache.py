@@ -5,13 +5,15 @@ the newest ones. A bar whose datetime the cache holds is ignored; a late bar
 enters only if it is among the newest ``size``. Whenever a symbol's cache
 changes, its full window is emitted.
 
-State is a table versioned by micro-batch id under the query's folder: batch
-``n`` reads version ``< n``, merges the batch's de-duplicated bars with
-DataFrame operations (anti-join, ranking window per symbol), and writes
-version ``n`` with overwrite. Re-running a batch rewrites the same version, so
-the cache survives restarts from the query checkpoint without drift. The merge
-window per symbol holds at most ``size`` cached bars plus the batch's distinct
-hours, whatever the raw message volume.
+State is a table under the query's folder with two slots. Micro-batch ``n``
+reads the newest version older than ``n`` (it sits in the other slot), merges
+the batch's de-duplicated bars with DataFrame operations (anti-join, ranking
+window per symbol), and overwrites slot ``n mod 2``, which held version
+``n - 2``. Re-running a batch rewrites the same slot from the same input, so
+the cache survives restarts from the query checkpoint without drift, and the
+state never holds more than two versions. The merge window per symbol holds at
+most ``size`` cached bars plus the batch's distinct hours, whatever the raw
+message volume.
 """
 
 from __future__ import annotations
@@ -50,9 +52,17 @@ def _versions(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
+def _slot(root: str, batch_id: int) -> str:
+    return f"{root}/state={batch_id % 2}"
+
+
 def cache_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The cache as the last batch before ``batch_id`` left it."""
-    versions = _versions(spark, root)
+    """The cache as the last batch before ``batch_id`` left it.
+
+    Only the other slot is read, so the overwrite of this batch's slot never
+    touches files the read depends on.
+    """
+    versions = _versions(spark, _slot(root, batch_id + 1))
     if versions is None:
         return spark.createDataFrame([], CACHE_SCHEMA)
     earlier = versions.where(F.col("batch_id") < batch_id)
@@ -89,9 +99,9 @@ def process_batch(
     bars = messages.first_bars(batch, env.HOUR, default_symbol)
     previous = cache_before(spark, targets.cache, batch_id)
     cache, changed = merge(previous, bars, size)
-    version = f"{targets.cache}/batch_id={batch_id}"
-    cache.write.mode("overwrite").parquet(version)
-    written = spark.read.parquet(version)
+    version = _slot(targets.cache, batch_id)
+    cache.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(version)
+    written = spark.read.parquet(version).drop("batch_id")
     emitted = written.join(changed, "symbol", "left_semi")
     emitted.write.mode("overwrite").parquet(f"{targets.windows}/batch_id={batch_id}")
 

@@ -82,3 +82,17 @@ def test_next_close_forecast_matches_a_local_forecast(spark, workdir):
         arch = nn.architecture(nn.STACKED, 1)
         pred = nn.Network(arch, np.asarray(fitted[sym].weights)).predict(z[None, :, None])[0]
         assert np.isclose(row.predicted_close, 90.0 + pred * 20.0)
+
+
+def test_sharded_training_still_beats_the_last_close(spark):
+    bars = _sine_bars(spark, ("AAA",), 400)
+    prepared = samples.split_scaled_samples(bars, ("close",), 24, "close")
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=24, epochs=30, batch_size=30, shard_size=80, local_epochs=5)
+    state = train(spark, prepared.where("split = 'train'"), plan).first()
+    assert state.n_train > 3 * plan.shard_size  # several shards were averaged
+    val = prepared.where("split = 'validation'").orderBy("datetime").collect()
+    x = np.array([r.x for r in val], dtype=np.float64)
+    y = np.array([r.label for r in val])
+    model = nn.metrics(y, nn.Network(plan.arch(), np.asarray(state.best_weights)).predict(x))[0]
+    naive = nn.metrics(y, x[:, -1, 0])[0]
+    assert model < naive

@@ -81,3 +81,17 @@ def encode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hour_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key/value messages of :func:`encode_envelopes`, ready for a topic or folder sink."""
     return messages.hour_messages(bars.clean_bars(spark, tables_dir)).select("key", "value")
+
+
+def write_history_training_set(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the initial training set: samples, the ranges they were scaled with, and rejects.
+
+    ``samples/`` holds the scaled windows per symbol and split, ``ranges/`` each
+    symbol's training minimum and maximum per feature (needed to scale new bars
+    and to return forecasts to price units), and ``rejects/`` the records that
+    could not be decoded or carry another format, with their raw values. The
+    folders must not exist yet: nothing already at ``path`` is replaced.
+    """
+    history_training_samples(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/samples")
+    history_training_ranges(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/ranges")
+    topic_rejects(spark, tables_dir).write.mode("errorifexists").parquet(f"{path}/rejects")

@@ -396,3 +396,16 @@ def test_loading_intraday_payloads_twice_appends_nothing(spark, workdir):
     assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["no_series"]
     kept = {r.time: r.OHLCV.close for r in spark.read.parquet(target).collect()}
     assert kept["01:00:00"] == 111.0
+
+
+def test_history_training_set_keeps_ranges_with_the_samples(spark, sf0001, workdir):
+    from candlewick.plans import topic
+
+    topic.write_history_training_set(spark, sf0001, f"{workdir}/history")
+    ranges = spark.read.parquet(f"{workdir}/history/ranges")
+    samples = spark.read.parquet(f"{workdir}/history/samples")
+    assert set(ranges.columns) >= {"symbol", "close_min", "close_max"}
+    assert {r.symbol for r in samples.select("symbol").distinct().collect()} <= {
+        r.symbol for r in ranges.collect()
+    }
+    assert spark.read.parquet(f"{workdir}/history/rejects").count() >= 0

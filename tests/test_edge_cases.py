@@ -409,3 +409,27 @@ def test_history_training_set_keeps_ranges_with_the_samples(spark, sf0001, workd
         r.symbol for r in ranges.collect()
     }
     assert spark.read.parquet(f"{workdir}/history/rejects").count() >= 0
+
+
+def test_line_numbers_hold_when_a_landing_file_is_split(spark, workdir):
+    import os
+
+    from candlewick.sources.landed import read_bar_files
+
+    folder = f"{workdir}/landing"
+    os.makedirs(folder)
+    # Made-up landing file for the test, large enough to be read in several splits.
+    with open(f"{folder}/big.jsonl", "w") as fh:
+        for i in range(400):
+            fh.write(json.dumps({"symbol": "S", "datetime": "2026-03-01 00:00:00", "open": str(i), "high": "1",
+                                 "low": "1", "close": str(i), "volume": "1"}) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        from candlewick.sources.landed import LANDED_BAR
+
+        assert spark.read.schema(LANDED_BAR).json(folder).rdd.getNumPartitions() > 1
+        rows = read_bar_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.line_no, r.close) for r in rows) == [(i + 1, str(i)) for i in range(400)]

@@ -38,3 +38,16 @@ JOBS = [
 def test_job_matches_reference(spark, data_root, scale, name, job, keys):
     tables = f"{data_root}/{scale}"
     assert_matches_reference(job(spark, tables), tables, name, keys)
+
+
+def test_row_order_and_files_landed_twice_change_nothing(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+
+    tables = f"{data_root}/sf0.001"
+    records = spark.read.parquet(f"{tables}/bar_records.parquet")
+    twice = records.unionByName(records).orderBy(F.rand(3)).repartition(5)
+    twice.write.parquet(f"{workdir}/bar_records.parquet")
+    for job in (bars.clean_bars, bars.day_record):
+        base = sorted(map(tuple, job(spark, tables).collect()))
+        again = sorted(map(tuple, job(spark, workdir).collect()))
+        assert again == base

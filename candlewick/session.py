@@ -46,6 +46,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -58,10 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A local-mode session runs every task on this machine, so a folder of
-        # its own is shared by all of them; record it for the rest of the session.
-        root = tempfile.mkdtemp(prefix="candlewick-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # its own is shared by all of them; keep it for the rest of the application.
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="candlewick-checkpoints-")
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app])
+        root = _LOCAL_ROOTS[app]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -211,6 +211,27 @@ def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame
     return out
 
 
+_FITTED: dict[tuple[str, str], str] = {}
+
+
+def fitted_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored model specs with weights fitted on the finite clean bars, once per application.
+
+    Several jobs apply the same stored models to the same bars; the first one
+    fits them and writes the result below the checkpoint root, and later jobs
+    of the same application read it back instead of training again.
+    """
+    from candlewick.session import scratch_path
+
+    key = (spark.sparkContext.applicationId, f"clean-bars:{tables_dir}")
+    if key not in _FITTED:
+        bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
+        path = scratch_path(spark, "fitted-models")
+        fit_stored_models(spark, bar_rows, stored_specs(spark, tables_dir)).write.parquet(path)
+        _FITTED[key] = path
+    return spark.read.parquet(_FITTED[key])
+
+
 def stored_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's newest trained model from the model table, without weights."""
     return newest_model_per_symbol(model_rows(spark, tables_dir)).select(
@@ -227,7 +248,7 @@ def _close_range(df: DataFrame) -> tuple[Column, Column]:
 def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One next-close forecast per sample window of each symbol, with its stored model."""
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    fitted = fit_stored_models(spark, bar_rows, stored_specs(spark, tables_dir))
+    fitted = fitted_stored_models(spark, tables_dir)
     windows = model_windows(bar_rows, fitted)
     n_features = fitted.select(F.max(F.size("features"))).first()[0]
     ts = fitted.select(F.max("time_step")).first()[0]
@@ -266,7 +287,7 @@ def newest_windows(bar_rows: DataFrame, specs: DataFrame) -> DataFrame:
 def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the close one hour past its newest bar, from its newest 24 bars."""
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    fitted = fit_stored_models(spark, bar_rows, stored_specs(spark, tables_dir))
+    fitted = fitted_stored_models(spark, tables_dir)
     windows = newest_windows(bar_rows, fitted)
     n_features = fitted.select(F.max(F.size("features"))).first()[0]
     ts = fitted.select(F.max("time_step")).first()[0]
@@ -290,8 +311,7 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     as little as one new bar.
     """
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    specs = stored_specs(spark, tables_dir)
-    fitted = fit_stored_models(spark, bar_rows, specs)
+    fitted = fitted_stored_models(spark, tables_dir)
     windows = model_windows(bar_rows, fitted).join(
         fitted.select("symbol", F.col("trained_at").cast("timestamp").alias("_t")), "symbol"
     ).where(F.col("datetime") > F.col("_t"))

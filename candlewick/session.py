@@ -7,9 +7,13 @@ UTC before it builds its plan.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -74,9 +78,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_RUN_FOLDERS: dict[str, str] = {}
+_LOCK = threading.Lock()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder below the checkpoint root for one run of one job.
+
+    All such folders of an application lie in one folder made for it, which the
+    file system removes when the application ends.
+    """
+    root, app = checkpoint_root(spark), spark.sparkContext.applicationId
+    with _LOCK:
+        if app not in _RUN_FOLDERS:
+            jvm = spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(f"{root}/candlewick-{uuid.uuid4().hex}")
+            files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            files.mkdirs(path)
+            files.deleteOnExit(path)
+            _RUN_FOLDERS[app] = path.toString()
+    return f"{_RUN_FOLDERS[app]}/{purpose}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()
@@ -91,12 +112,13 @@ def ship_package(spark: SparkSession) -> None:
     install the package on executors, or pass it with ``--py-files``, lose
     nothing by it.
     """
-    import os
-    import zipfile
+    with _LOCK:
+        if spark.sparkContext.applicationId not in _SHIPPED:
+            _add_package(spark.sparkContext)
+            _SHIPPED.add(spark.sparkContext.applicationId)
+
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
+def _add_package(sc: SparkContext) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="candlewick-code-")
     archive = os.path.join(folder, "candlewick.zip")
@@ -107,4 +129,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

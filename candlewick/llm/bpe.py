@@ -192,7 +192,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, key: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(path)
         for batch in batches:
-            for first, last, ids, offsets, _ in encoder.batches(batch.column(1)):
+            for first, last, ids, offsets in encoder.batches(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), binary_rows(ids, offsets)], names=["key", "ids"]
                 )

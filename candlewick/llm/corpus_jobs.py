@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe
+from candlewick.llm import bpe, packing, token_counts, token_store
+from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
 
@@ -25,3 +26,24 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 ids and return every piece's place and checksum."""
+    pieces = packing.pack(read_table(spark, tables, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents' ids to a token store, read it back, and return each document's place and checksum."""
+    path = scratch_path(spark, "token-store")
+    token_store.write_store(read_table(spark, tables, "documents"), path)
+    return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokens_by_line(spark: SparkSession, tables: str) -> DataFrame:
+    """Count each document's tokens by line, so that long lines and boilerplate show their share."""
+    documents = read_table(spark, tables, "documents")
+    return token_counts.tokens_by_part(documents, token_counts.lines("text"))

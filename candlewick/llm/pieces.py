@@ -171,12 +171,8 @@ class PieceEncoder:
         self.first = np.insert(self.first, at, first[order])
         self.count = np.insert(self.count, at, counts[order])
 
-    def batches(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each chunk: first row, last row + 1, all ids, the rows' offsets in them, and each id's first character.
-
-        Characters count from the start of the chunk's first row. A piece's ids
-        all carry the piece's first character; ``token_counts`` refines this.
-        """
+    def batches(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each chunk of rows: first row, last row + 1, all ids, and the rows' offsets in them."""
         for first, last, codes, rows in text_chunks(texts):
             starts = piece_starts(codes, rows)
             ends = np.append(starts[1:], len(codes))
@@ -195,7 +191,7 @@ class PieceEncoder:
             counts = self.count[at][which]
             totals = np.concatenate(([0], np.cumsum(counts)))
             ids = self.flat[np.repeat(self.first[at][which] - totals[:-1], counts) + np.arange(totals[-1])]
-            yield first, last, ids, totals[np.searchsorted(starts, rows)], np.repeat(starts, counts)
+            yield first, last, ids, totals[np.searchsorted(starts, rows)]
 
 
 def byte_letters() -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, packing, token_counts, token_store
+from candlewick.llm import bpe, near_duplicates, packing, token_counts, token_store
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
@@ -47,3 +47,8 @@ def tokens_by_line(spark: SparkSession, tables: str) -> DataFrame:
     """Count each document's tokens by line, so that long lines and boilerplate show their share."""
     documents = read_table(spark, tables, "documents")
     return token_counts.tokens_by_part(documents, token_counts.lines("text"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest ``doc_id``."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables, "documents"))

@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, near_duplicates, packing, token_counts, token_store
+from candlewick.llm import bpe, near_duplicates, packing, quality_classifier, token_counts, token_store, toxicity
+from candlewick.llm.labels import held_out
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
+
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every text, decode the ids, and return digests of both, one row per document.
@@ -52,3 +56,23 @@ def tokens_by_line(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest ``doc_id``."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document: whether it was held out from training, its score, and the decision."""
+    documents = read_table(spark, tables, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, tables, "labels"))
+    return with_decision(toxicity.score_toxicity(documents, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document: whether it was held out from training, its score, and the decision."""
+    documents = read_table(spark, tables, "documents")
+    model = quality_classifier.fit_quality(documents, read_table(spark, tables, "labels"))
+    return with_decision(quality_classifier.score_quality(documents, model), GOOD_FROM)
+
+
+def with_decision(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

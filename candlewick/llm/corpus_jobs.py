@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, near_duplicates, packing, quality_classifier, token_counts, token_store, toxicity
+from candlewick.llm import bpe, license_scan, near_duplicates, packing, quality_classifier, quality_rules, token_counts, token_store, toxicity
 from candlewick.llm.labels import held_out
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -76,3 +76,13 @@ def with_decision(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of every document, to keep texts whose terms forbid training out of it."""
+    return license_scan.scan_licenses(read_table(spark, tables, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """What the quality rules measure on every document, and whether they keep it."""
+    return quality_rules.judge(read_table(spark, tables, "documents"))

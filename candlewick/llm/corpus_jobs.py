@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, license_scan, near_duplicates, packing, quality_classifier, quality_rules, token_counts, token_store, toxicity
+from candlewick.llm import bpe, fingerprints, license_scan, near_duplicates, packing, quality_classifier, quality_rules, token_counts, token_store, toxicity
 from candlewick.llm.labels import held_out
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -86,3 +86,8 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """What the quality rules measure on every document, and whether they keep it."""
     return quality_rules.judge(read_table(spark, tables, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with how alike they and neighbours are."""
+    return fingerprints.compare_with_edits(read_table(spark, tables, "documents"))

@@ -226,3 +226,18 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose score reaches the threshold."""
+    ship_package(docs.sparkSession)
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.log(threshold / (1 - threshold))
+        for batch in batches:
+            for first, last, codes, rows in text_chunks(batch.column(place)):
+                good = model.raw_score(text_features(codes, rows)) >= least
+                yield batch.slice(first, last - first).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import json_object
 from candlewick.functions.parsing import MEASURES
 
 HOUR = "hour"
@@ -31,7 +32,7 @@ def value_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    return json_object(text).isNotNull()
 
 
 def envelope(text: Column) -> Column:

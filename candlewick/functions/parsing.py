@@ -31,8 +31,10 @@ NUMBER_PATTERN = (
 # date, a space or T, a time, optional fractional seconds and an optional Z.
 DATE_ONLY_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 DATE_TIME_PATTERN = (
-    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?[0-9]*Z?\s*$"
+    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:(\.[0-9]{1,6})[0-9]*)?Z?\s*$"
 )
+# The strict parse alone would also take signed years and years of five digits.
+FOUR_DIGIT_YEAR = "^[0-9]{4}-"
 CANONICAL_DATETIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -72,7 +74,8 @@ def parse_bar_datetime(c: str | Column) -> Column:
 
     The strict parse rejects impossible days and hours outside 0 to 23.
     """
-    return F.try_to_timestamp(canonical_datetime(c), F.lit(CANONICAL_DATETIME))
+    text = canonical_datetime(c)
+    return F.when(text.rlike(FOUR_DIGIT_YEAR), F.try_to_timestamp(text, F.lit(CANONICAL_DATETIME)))
 
 
 def parse_date(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import json_object
 from candlewick.functions.parsing import MEASURES
 
 # Member names and field labels used by the quote provider.
@@ -37,7 +38,7 @@ def series_schema(member: str) -> T.StructType:
 
 def parse_series(body: Column, member: str) -> Column:
     """The member's map from entry key to field map; null for bodies without it or invalid JSON."""
-    return F.from_json(body, series_schema(member), {"mode": "PERMISSIVE"})[member]
+    return F.from_json(json_object(body), series_schema(member))[member]
 
 
 def strip_prefix(name: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import json_object
 from candlewick.functions import envelopes as env
 from candlewick.functions import payloads as pl
 from candlewick.functions.parsing import MEASURES, all_finite, parse_bar_datetime, parse_date, parse_measure
@@ -255,7 +256,7 @@ def cache_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cached_raw_bars(snapshots: DataFrame) -> DataFrame:
     """Raw bars of saved caches, one row per cached bar with its position."""
     parsed = snapshots.select(
-        "snapshot_id", "symbol", "written_at", F.from_json("body", CACHE_SCHEMA)["cached_data"].alias("bars")
+        "snapshot_id", "symbol", "written_at", F.from_json(json_object("body"), CACHE_SCHEMA)["cached_data"].alias("bars")
     )
     return parsed.select(
         "snapshot_id", "symbol", "written_at", F.posexplode("bars").alias("position", "b")

@@ -13,7 +13,7 @@ A bidirectional layer runs a second LSTM over the reversed sequence and
 concatenates its time-aligned outputs (Schuster and Paliwal, 1997). Training
 minimises mean squared error with Adam (Kingma and Ba, 2015).
 
-Parameters live in one flat float64 vector so that they can be stored in a
+Parameters live in one flat vector so that they can be stored in a
 table column, averaged across shards and shipped to executors.
 
 This module is the per-task arithmetic; :mod:`candlewick.models.training`
@@ -153,12 +153,12 @@ def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
     """
     dirs, batch, steps, _ = x.shape
     u = U.shape[1]
-    h = np.zeros((dirs, batch, u))
-    c = np.zeros((dirs, batch, u))
+    h = np.zeros((dirs, batch, u), W.dtype)
+    c = np.zeros((dirs, batch, u), W.dtype)
     xw = x @ W[:, None] + b[:, None, None, :]
-    hs = np.empty((dirs, batch, steps, u))
-    cs = np.empty((dirs, batch, steps, u))
-    gates = np.empty((dirs, batch, steps, 4 * u))
+    hs = np.empty((dirs, batch, steps, u), W.dtype)
+    cs = np.empty((dirs, batch, steps, u), W.dtype)
+    gates = np.empty((dirs, batch, steps, 4 * u), W.dtype)
     for t in range(steps):
         z = xw[:, :, t] + h @ U
         a = _sigmoid(z)
@@ -178,16 +178,16 @@ def _lstm_backward(x, W, U, cache, dhs, hs):
     u = U.shape[1]
     i, f, g, o = (gates[..., k * u : (k + 1) * u] for k in range(4))
     tc = np.tanh(cs)
-    c_prev = np.concatenate([np.zeros((dirs, batch, 1, u)), cs[:, :, :-1]], axis=2)
-    h_prev = np.concatenate([np.zeros((dirs, batch, 1, u)), hs[:, :, :-1]], axis=2)
+    c_prev = np.concatenate([np.zeros((dirs, batch, 1, u), W.dtype), cs[:, :, :-1]], axis=2)
+    h_prev = np.concatenate([np.zeros((dirs, batch, 1, u), W.dtype), hs[:, :, :-1]], axis=2)
     dc_from_h = o * (1.0 - tc * tc)
     dz_o_from_h = tc * o * (1.0 - o)
     dz_i_from_c = g * i * (1.0 - i)
     dz_f_from_c = c_prev * f * (1.0 - f)
     dz_g_from_c = i * (1.0 - g * g)
     dz_all = np.empty((dirs, batch, steps, 4 * u))
-    dh_next = np.zeros((dirs, batch, u))
-    dc_next = np.zeros((dirs, batch, u))
+    dh_next = np.zeros((dirs, batch, u), W.dtype)
+    dc_next = np.zeros((dirs, batch, u), W.dtype)
     UT = U.transpose(0, 2, 1)
     for t in range(steps - 1, -1, -1):
         dh = dhs[:, :, t] + dh_next
@@ -212,7 +212,9 @@ class Network:
 
     def __init__(self, arch: Architecture, weights: np.ndarray):
         self.arch = arch
-        self.weights = np.asarray(weights, dtype=np.float64)
+        self.weights = np.asarray(weights)
+        if self.weights.dtype != np.float32:  # single precision only where it is asked for
+            self.weights = self.weights.astype(np.float64)
         self.p = unpack(arch, self.weights)
 
     def _directions(self):

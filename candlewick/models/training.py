@@ -1,20 +1,15 @@
 """Training and applying next-close networks as Spark jobs.
 
-Training data never passes through the driver. Samples are split into shards
-of at most ``shard_size`` per symbol, by a hash of their time, so a long
-series spreads over several tasks and no pandas group grows with the data.
-Training runs in rounds (Zinkevich et al., 2010; McMahan et al., 2017):
-
-1. every ``(symbol, shard)`` group is cogrouped with its symbol's current
-   state (weights, Adam moments, best weights so far) and fitted locally for
-   ``local_epochs`` epochs with mini-batch Adam;
-2. the shard results are averaged per symbol, weighted by sample count, and
-   the best weights by the monitored training metric are kept;
-3. the new state is written below the checkpoint root and read back, which
-   cuts the lineage and survives the loss of an executor.
-
-A symbol with one shard trains with exactly ordinary Adam, since moments carry
-over between rounds; several shards are model averaging.
+Training data never passes through the driver. The samples of every symbol, however few or many, are
+dealt by a hash of their time into the same number of shards, which are fitted side by side. Training runs
+in rounds of one epoch (Zinkevich et al., 2010; McMahan et al., 2017):
+
+1. every ``(symbol, shard)`` group is cogrouped with its symbol's current weights and Adam moments and
+   fitted for one epoch with mini-batch Adam in single precision;
+2. the results are averaged per symbol, weighted by sample count, and, unless the last epoch is
+   wanted, the average with the best monitored training metric is kept;
+3. the new state is written below the checkpoint root and read back, which cuts the lineage and
+   survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -25,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
@@ -37,9 +32,8 @@ STATE_SCHEMA = (
     "history array<struct<epoch:int,loss:double,mae:double,mape:double>>"
 )
 SHARD_SCHEMA = (
-    "symbol string, shard int, n bigint, weights array<double>, m array<double>, v array<double>, t int, "
-    "best_weights array<double>, best_metric double, best_epoch int, "
-    "history array<struct<epoch:int,loss:double,mae:double,mape:double>>"
+    "symbol string, epoch int, n bigint, weights array<double>, m array<double>, v array<double>, t int, "
+    "loss double, mae double, mape double"
 )
 
 
@@ -53,9 +47,9 @@ class TrainingPlan:
     epochs: int = 30
     batch_size: int = 30
     seed: int = 0
-    shard_size: int = 4096
-    local_epochs: int = 10
+    shards: int = 4
     monitor: str = "mape"
+    keep_best: bool = True
 
     def arch(self) -> nn.Architecture:
         return nn.architecture(self.kind, len(self.features))
@@ -72,16 +66,9 @@ def stack_windows(x: pd.Series, n_features: int, time_step: int) -> np.ndarray:
 
 
 def shard_samples(samples: DataFrame, plan: TrainingPlan) -> DataFrame:
-    """Training samples with a shard number; each symbol gets ceil(n / shard_size) shards."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
-    shards = F.greatest(F.lit(1), F.ceil(n / F.lit(plan.shard_size)))
-    return samples.select(
-        "symbol",
-        "datetime",
-        "x",
-        "label",
-        F.pmod(F.xxhash64("symbol", "datetime", F.lit(plan.seed)), shards).cast("int").alias("shard"),
-    )
+    """Training samples with a shard number."""
+    shard = F.pmod(F.xxhash64("symbol", "datetime", F.lit(plan.seed)), F.lit(plan.shards)).cast("int")
+    return samples.select("symbol", "datetime", "x", "label", shard.alias("shard"))
 
 
 def _initial_state(samples: DataFrame, plan: TrainingPlan) -> DataFrame:
@@ -111,7 +98,7 @@ def _initial_state(samples: DataFrame, plan: TrainingPlan) -> DataFrame:
     return counts.groupBy("symbol").applyInPandas(init, STATE_SCHEMA)
 
 
-def _local_fit(plan: TrainingPlan, round_epochs: int):
+def _local_fit(plan: TrainingPlan):
     arch = plan.arch()
 
     def fit_shard(samples: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
@@ -119,97 +106,60 @@ def _local_fit(plan: TrainingPlan, round_epochs: int):
         if samples.empty or state.empty:
             return pd.DataFrame(columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
         s = state.iloc[0]
-        symbol, shard = samples["symbol"].iloc[0], int(samples["shard"].iloc[0])
+        symbol, shard, epoch = samples["symbol"].iloc[0], int(samples["shard"].iloc[0]), int(s["epoch"]) + 1
         samples = samples.sort_values("datetime")
-        x = stack_windows(samples["x"], len(plan.features), plan.time_step)
-        y = samples["label"].to_numpy(dtype=np.float64)
+        x = stack_windows(samples["x"], len(plan.features), plan.time_step).astype(np.float32)
+        y = samples["label"].to_numpy(dtype=np.float32)
         opt = nn.Adam(arch.size())
-        opt.m, opt.v, opt.t = np.array(s["m"]), np.array(s["v"]), int(s["t"])
-        w = np.array(s["weights"], dtype=np.float64)
-        rng = np.random.default_rng(symbol_seed(plan.seed, symbol) + 7919 * shard + int(s["epoch"]))
-        best_w, best_value, best_epoch = None, np.inf, 0
-        history = []
-        for k in range(1, round_epochs + 1):
-            epoch = int(s["epoch"]) + k
-            order = rng.permutation(len(x))
-            sums = np.zeros(3)
-            for start in range(0, len(x), plan.batch_size):
-                idx = order[start : start + plan.batch_size]
-                net = nn.Network(arch, w)
-                pred, cache = net.forward(x[idx])
-                sums += np.array(nn.metrics(y[idx], pred)) * len(idx)
-                w = opt.step(w, net.backward(cache, 2.0 * (pred - y[idx]) / len(idx)))
-            loss, mae, mape = sums / len(x)
-            history.append({"epoch": epoch, "loss": loss, "mae": mae, "mape": mape})
-            value = {"loss": loss, "mae": mae, "mape": mape}[plan.monitor]
-            if np.isfinite(value) and value < best_value:
-                best_w, best_value, best_epoch = w.copy(), value, epoch
-        return pd.DataFrame(
-            {
-                "symbol": [symbol],
-                "shard": [shard],
-                "n": [len(x)],
-                "weights": [w],
-                "m": [opt.m],
-                "v": [opt.v],
-                "t": [opt.t],
-                "best_weights": [best_w if best_w is not None else w],
-                "best_metric": [best_value],
-                "best_epoch": [best_epoch],
-                "history": [history],
-            }
-        )
+        opt.m, opt.v, opt.t = np.array(s["m"], np.float32), np.array(s["v"], np.float32), int(s["t"])
+        w = np.array(s["weights"], dtype=np.float32)
+        order = np.random.default_rng(symbol_seed(plan.seed, symbol) + 7919 * shard + epoch - 1).permutation(len(x))
+        sums = np.zeros(3)
+        for start in range(0, len(x), plan.batch_size):
+            idx = order[start : start + plan.batch_size]
+            net = nn.Network(arch, w)
+            pred, cache = net.forward(x[idx])
+            sums += np.array(nn.metrics(y[idx], pred)) * len(idx)
+            w = opt.step(w, net.backward(cache, (2.0 / len(idx)) * (pred - y[idx]))).astype(np.float32)
+        loss, mae, mape = sums / len(x)
+        row = (symbol, epoch, len(x), w, opt.m, opt.v, opt.t, loss, mae, mape)
+        return pd.DataFrame([row], columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
 
     return fit_shard
 
 
 def _merge_shards(plan: TrainingPlan):
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbol = pdf["symbol"].iloc[0]
         n = pdf["n"].to_numpy(dtype=np.float64)
         share = n / n.sum()
-
-        def avg(col):
-            return np.sum([share[i] * np.asarray(pdf[col].iloc[i]) for i in range(len(pdf))], axis=0)
-
-        prev = pdf.iloc[0]
-        epochs = sorted({h["epoch"] for hist in pdf["history"] for h in hist})
-        history = []
-        for e in epochs:
-            rows = [(share[i], h) for i, hist in enumerate(pdf["history"]) for h in hist if h["epoch"] == e]
-            history.append(
-                {"epoch": e, **{k: float(sum(s * h[k] for s, h in rows)) for k in ("loss", "mae", "mape")}}
-            )
-        weights = avg("weights")
-        if len(pdf) == 1:
-            cand_w, cand_value, cand_epoch = prev["best_weights"], prev["best_metric"], prev["best_epoch"]
-        else:
-            last = history[-1]
-            cand_w, cand_value, cand_epoch = weights, last[plan.monitor], last["epoch"]
+        average = lambda column: sum(part * np.asarray(values) for part, values in zip(share, pdf[column]))
+        prev, weights = pdf.iloc[0], average("weights")
+        entry = {"epoch": int(prev["epoch"]), **{k: float(average(k)) for k in ("loss", "mae", "mape")}}
         best = (prev["prev_best_weights"], prev["prev_best_metric"], prev["prev_best_epoch"])
-        if np.isfinite(cand_value) and cand_value < best[1]:
-            best = (cand_w, cand_value, cand_epoch)
+        value = entry[plan.monitor]
+        if not plan.keep_best or (np.isfinite(value) and value < best[1]):
+            best = (weights, value, entry["epoch"])
         return pd.DataFrame(
             {
-                "symbol": [symbol],
-                "epoch": [int(max(h["epoch"] for h in history))],
+                "symbol": [prev["symbol"]],
+                "epoch": [entry["epoch"]],
                 "weights": [weights],
-                "m": [avg("m")],
-                "v": [avg("v")],
+                "m": [average("m")],
+                "v": [average("v")],
                 "t": [int(pdf["t"].max())],
                 "best_weights": [np.asarray(best[0])],
                 "best_metric": [float(best[1])],
                 "best_epoch": [int(best[2])],
                 "n_train": [int(n.sum())],
-                "history": [list(prev["prev_history"]) + history],
+                "history": [[*prev["prev_history"], entry]],
             }
         )
 
     return merge
 
 
-def training_round(sharded: DataFrame, state: DataFrame, plan: TrainingPlan, round_epochs: int) -> DataFrame:
-    """One round: fit every shard from its symbol's state, then average per symbol."""
+def training_round(sharded: DataFrame, state: DataFrame, plan: TrainingPlan) -> DataFrame:
+    """One epoch: fit every shard from its symbol's state, then average per symbol."""
     shards = sharded.select(
         F.col("symbol").alias("_symbol"), F.col("shard").alias("_shard")
     ).distinct()
@@ -221,7 +171,7 @@ def training_round(sharded: DataFrame, state: DataFrame, plan: TrainingPlan, rou
     fitted = (
         sharded.groupBy("symbol", "shard")
         .cogroup(state_per_shard.groupBy("symbol", "shard"))
-        .applyInPandas(_local_fit(plan, round_epochs), SHARD_SCHEMA)
+        .applyInPandas(_local_fit(plan), SHARD_SCHEMA)
     )
     carried = state.select(
         "symbol",
@@ -254,7 +204,7 @@ def train(
     ``initial`` optionally holds ``symbol, weights`` to start from (a warm
     start with a fresh optimiser). Returns the final state per symbol, with
     ``best_weights`` being the weights of the epoch with the lowest monitored
-    training metric and ``history`` the per-epoch training metrics.
+    training metric, or of the last epoch if the plan does not keep the best, and ``history`` the per-epoch training metrics.
     """
     ship_package(spark)
     sharded = _materialise(spark, shard_samples(samples, plan), "training-shards")
@@ -275,11 +225,8 @@ def train(
             "history",
         )
     state = _materialise(spark, state, "training-state")
-    done = 0
-    while done < plan.epochs:
-        step = min(plan.local_epochs, plan.epochs - done)
-        state = _materialise(spark, training_round(sharded, state, plan, step), "training-state")
-        done += step
+    for _ in range(plan.epochs):
+        state = _materialise(spark, training_round(sharded, state, plan), "training-state")
     return state
 
 

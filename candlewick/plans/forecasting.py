@@ -5,10 +5,8 @@ validates), scaled with the training rows' range, and windowed within each
 split. Networks are trained per symbol in rounds over bounded shards (see
 :mod:`candlewick.models.training`).
 
-The model table records each model's architecture, window, features and the
-scaling range fitted at training, but no weights. Jobs that apply a stored
-model therefore first fit its weights on the symbol's clean bars up to the
-model's ``trained_at``, scaled with the stored range, and then apply them.
+Stored models are rows of the model table with their saved weights beside them. Jobs that
+apply or retrain one take each symbol's newest trained model whose weights are complete.
 """
 
 from __future__ import annotations
@@ -23,10 +21,12 @@ from candlewick.operators import cleaning, samples, series, store
 from candlewick.operators.features import scaled, unscaled
 from candlewick.plans import bars, topic
 from candlewick.plans.evaluation import models as model_rows
-from candlewick.session import use_utc
+from candlewick.session import scratch_path, use_utc
+from candlewick.sources.models import save_models
+from candlewick.sources.tables import read_table
 
 STACKED_PLAN = TrainingPlan(nn.STACKED, MEASURES, time_step=24, epochs=30, batch_size=30)
-BIDIRECTIONAL_PLAN = TrainingPlan(nn.BIDIRECTIONAL, MEASURES, time_step=24, epochs=40, batch_size=60)
+BIDIRECTIONAL_PLAN = TrainingPlan(nn.BIDIRECTIONAL, MEASURES, time_step=24, epochs=40, batch_size=60, keep_best=False)
 
 
 def training_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,63 +180,29 @@ def _of_group(specs: DataFrame, group: tuple[str, int, int]) -> DataFrame:
     )
 
 
-def fit_stored_models(spark: SparkSession, bar_rows: DataFrame, specs: DataFrame, plan_epochs: int | None = None) -> DataFrame:
-    """Fit weights for stored model specs on their symbol's bars up to ``trained_at``.
-
-    One training job per network shape, all submitted at once; each model
-    keeps its stored features, window and range. Returns the specs with a
-    ``weights`` column.
-    """
-    jobs, groups = [], []
-    for group in spec_groups(specs):
-        kind, feats, ts = group
-        of_kind = _of_group(specs, group)
-        before = bar_rows.join(
-            of_kind.select("symbol", F.col("trained_at").cast("timestamp").alias("_until")), "symbol"
-        ).where(F.col("datetime") <= F.col("_until")).drop("_until")
-        windows = model_windows(before, of_kind)
-        base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
-        epochs = plan_epochs or of_kind.select(F.max("epochs")).first()[0] or base.epochs
-        plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, int(epochs), base.batch_size)
-        jobs.append((windows.select("symbol", "datetime", "x", "label"), plan, None))
-        groups.append(of_kind)
-    states = train_many(spark, jobs)
-    fitted = [
-        of_kind.join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol")
-        for of_kind, state in zip(groups, states)
+def weight_count() -> Column:
+    """How many weights a model's architecture and number of features ask for."""
+    sizes = [
+        F.when((F.col("architecture") == kind) & (F.size("features") == n), nn.architecture(kind, n).size())
+        for kind in (nn.STACKED, nn.BIDIRECTIONAL)
+        for n in range(1, len(MEASURES) + 1)
     ]
-    out = fitted[0]
-    for df in fitted[1:]:
-        out = out.unionByName(df)
-    return out
-
+    return F.coalesce(*sizes)
 
-_FITTED: dict[tuple[str, str], str] = {}
 
+def stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's newest trained model with complete weights, and the next free version of its name.
 
-def fitted_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored model specs with weights fitted on the finite clean bars, once per application.
-
-    Several jobs apply the same stored models to the same bars; the first one
-    fits them and writes the result below the checkpoint root, and later jobs
-    of the same application read it back instead of training again.
+    Models whose weights are lost or cut off cannot be applied and are passed over. ``next_version``
+    follows the highest stored version, failed ones included.
     """
-    from candlewick.session import scratch_path
-
-    key = (spark.sparkContext.applicationId, f"clean-bars:{tables_dir}")
-    if key not in _FITTED:
-        bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-        path = scratch_path(spark, "fitted-models")
-        fit_stored_models(spark, bar_rows, stored_specs(spark, tables_dir)).write.parquet(path)
-        _FITTED[key] = path
-    return spark.read.parquet(_FITTED[key])
-
-
-def stored_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's newest trained model from the model table, without weights."""
-    return newest_model_per_symbol(model_rows(spark, tables_dir)).select(
+    rows = model_rows(spark, tables_dir)
+    free = rows.groupBy("symbol", "model_name").agg((F.max("version") + 1).alias("next_version"))
+    weights = read_table(spark, tables_dir, "model_weights").select("model_id", F.col("weights").cast("array<double>"))
+    whole = rows.join(weights, "model_id").where(F.size("weights") == weight_count())
+    return newest_model_per_symbol(whole).join(free, ["symbol", "model_name"]).select(
         "symbol", "model_name", "version", "architecture", "time_step", "features",
-        "feature_min", "feature_max", "epochs", "trained_at",
+        "feature_min", "feature_max", "epochs", "trained_at", "weights", "next_version",
     )
 
 
@@ -248,7 +214,7 @@ def _close_range(df: DataFrame) -> tuple[Column, Column]:
 def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One next-close forecast per sample window of each symbol, with its stored model."""
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    fitted = fitted_stored_models(spark, tables_dir)
+    fitted = stored_models(spark, tables_dir)
     windows = model_windows(bar_rows, fitted)
     n_features = fitted.select(F.max(F.size("features"))).first()[0]
     ts = fitted.select(F.max("time_step")).first()[0]
@@ -287,7 +253,7 @@ def newest_windows(bar_rows: DataFrame, specs: DataFrame) -> DataFrame:
 def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, the close one hour past its newest bar, from its newest 24 bars."""
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    fitted = fitted_stored_models(spark, tables_dir)
+    fitted = stored_models(spark, tables_dir)
     windows = newest_windows(bar_rows, fitted)
     n_features = fitted.select(F.max(F.size("features"))).first()[0]
     ts = fitted.select(F.max("time_step")).first()[0]
@@ -311,7 +277,7 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     as little as one new bar.
     """
     bar_rows = bars.finite_clean_bars(use_utc(spark), tables_dir)
-    fitted = fitted_stored_models(spark, tables_dir)
+    fitted = stored_models(spark, tables_dir)
     windows = model_windows(bar_rows, fitted).join(
         fitted.select("symbol", F.col("trained_at").cast("timestamp").alias("_t")), "symbol"
     ).where(F.col("datetime") > F.col("_t"))
@@ -319,7 +285,7 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     for group in spec_groups(fitted):
         kind, feats, ts = group
         of_kind = _of_group(fitted, group)
-        plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, 30, 30)
+        plan = TrainingPlan(kind, tuple(f"f{i}" for i in range(feats)), ts, 30, 30, keep_best=False)
         mine = windows.join(of_kind.select("symbol"), "symbol", "left_semi")
         jobs.append((mine.select("symbol", "datetime", "x", "label"), plan, of_kind.select("symbol", "weights")))
         groups.append((of_kind, mine))
@@ -330,7 +296,7 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
             of_kind.join(state.select("symbol", "best_epoch", "n_train", F.col("best_weights").alias("_w")), "symbol")
             .join(newest, "symbol")
             .select(
-                "symbol", "model_name", (F.col("version") + 1).alias("version"), "architecture", "time_step",
+                "symbol", "model_name", F.col("next_version").alias("version"), "architecture", "time_step",
                 "features", "feature_min", "feature_max", F.lit(30).alias("epochs"),
                 F.col("_new_t").alias("trained_at"), F.lit("trained").alias("status"), "best_epoch", "n_train",
                 F.col("_w").alias("weights"),
@@ -339,7 +305,9 @@ def retrain_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)
-    return result
+    path = scratch_path(spark, "model-table")
+    save_models(result, path)
+    return spark.read.parquet(path)
 
 
 def model_weight_average_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,19 +316,21 @@ def model_weight_average_round(spark: SparkSession, tables_dir: str) -> DataFram
     Every shard of a symbol's training samples is fitted for one epoch from
     the same weights, and the results are averaged per symbol, weighted by
     sample count. Symbols take their architecture from their newest stored
-    model that uses all five measures; the starting weights are the seeded
-    initial ones, since the model table holds none.
+    model that uses all five measures and start from its weights. A symbol without such a
+    model starts a stacked one from seeded initial weights.
     """
     prepared = topic.history_training_samples(use_utc(spark), tables_dir).where(F.col("split") == "train")
-    specs = newest_model_per_symbol(
-        model_rows(spark, tables_dir).where(F.size("features") == len(MEASURES))
-    ).select("symbol", "architecture")
+    current = stored_models(spark, tables_dir).where(F.size("features") == len(MEASURES)).select("symbol", "architecture", "weights")
+    specs = prepared.select("symbol").distinct().join(current, "symbol", "left").withColumn(
+        "architecture", F.coalesce("architecture", F.lit(nn.STACKED))
+    )
     out = []
     for kind in sorted(r[0] for r in specs.select("architecture").distinct().collect()):
-        mine = prepared.join(specs.where(F.col("architecture") == kind), "symbol", "left_semi")
+        of_kind = specs.where(F.col("architecture") == kind)
+        mine = prepared.join(of_kind, "symbol", "left_semi")
         base = STACKED_PLAN if kind == nn.STACKED else BIDIRECTIONAL_PLAN
-        plan = TrainingPlan(kind, MEASURES, 24, epochs=1, batch_size=base.batch_size, shard_size=256, local_epochs=1)
-        state = train(spark, mine.select("symbol", "datetime", "x", "label"), plan)
+        plan = TrainingPlan(kind, MEASURES, 24, epochs=1, batch_size=base.batch_size)
+        state = train(spark, mine.select("symbol", "datetime", "x", "label"), plan, of_kind.select("symbol", "weights"))
         out.append(
             state.select(
                 "symbol",
@@ -414,8 +384,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
     last_ma = averages.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("new_bars"), F.max_by("ma_24", "datetime").alias("ma_24")
     )
-    specs = stored_specs(spark, tables_dir).join(new_keys.select("symbol").distinct(), "symbol", "left_semi")
-    incumbent = fit_stored_models(spark, history, specs)
+    incumbent = stored_models(spark, tables_dir).join(new_keys.select("symbol").distinct(), "symbol", "left_semi")
     windows = model_windows(history, incumbent).join(new_keys, ["symbol", "datetime"], "left_semi")
     split = series.holdout_split(windows)
     validation = split.where(F.col("split") == "validation")
@@ -431,7 +400,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
     results = []
     for (mine, feats, ts), state in zip(groups, train_many(spark, jobs)):
         candidate = mine.drop("weights").join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol")
-        candidate = candidate.withColumn("version", F.col("version") + 1)
+        candidate = candidate.withColumn("version", F.col("next_version"))
         val = validation.join(mine.select("symbol"), "symbol", "left_semi").select("symbol", "datetime", "x", "label")
         inc_pred = score(val.select("symbol", "datetime", "x"), mine, ts, feats).join(val, ["symbol", "datetime"])
         cand_pred = score(val.select("symbol", "datetime", "x"), candidate, ts, feats).join(val, ["symbol", "datetime"])
@@ -441,8 +410,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
         )
         cand_mse = cand_pred.groupBy("symbol").agg(F.avg((F.col("label") - F.col("prediction")) ** 2).alias("candidate_mse"))
         results.append(
-            mine.select("symbol", "model_name", F.col("version").alias("incumbent_version"))
-            .withColumn("candidate_version", F.col("incumbent_version") + 1)
+            mine.select("symbol", "model_name", F.col("version").alias("incumbent_version"), F.col("next_version").alias("candidate_version"))
             .join(inc_mse, "symbol", "left")
             .join(cand_mse, "symbol", "left")
         )

@@ -24,19 +24,19 @@ def _sine_bars(spark, symbols=("AAA",), hours=80):
     )
 
 
-def test_single_shard_training_equals_local_adam(spark):
+def test_one_shard_and_epoch_equal_local_adam(spark):
     bars = _sine_bars(spark)
     prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=3, batch_size=16, shard_size=10_000, local_epochs=3)
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=1, batch_size=16, shards=1)
     state = train(spark, prepared, plan).first()
     rows = prepared.orderBy("datetime").collect()
     x = np.array([r.x for r in rows], dtype=np.float64)
     y = np.array([r.label for r in rows])
     arch = plan.arch()
     seed = symbol_seed(plan.seed, "AAA")
-    local, log = nn.fit(arch, nn.initial_weights(arch, seed), x, y, 3, 16, seed)
-    assert np.array_equal(np.asarray(state.best_weights), local)
-    assert [h.mape for h in state.history] == [e["mape"] for e in log]
+    local, log = nn.fit(arch, nn.initial_weights(arch, seed), x, y, 1, 16, seed)
+    assert np.allclose(state.best_weights, local, atol=2e-4)  # single precision
+    assert np.isclose(state.history[0].mape, log[0]["mape"], rtol=1e-3)
 
 
 def _tables(spark, folder, hours=60):
@@ -63,6 +63,11 @@ def _tables(spark, folder, hours=60):
         "features array<string>, feature_min array<double>, feature_max array<double>, epochs int, "
         "trained_at timestamp_ntz, status string",
     ).write.parquet(f"{folder}/models.parquet")
+    arch = nn.architecture(nn.STACKED, 1)
+    weights = [(k, ["all"], nn.initial_weights(arch, k).tolist()) for k in range(2)]
+    spark.createDataFrame(weights, "model_id bigint, layout array<string>, weights array<float>").write.parquet(
+        f"{folder}/model_weights.parquet"
+    )
     return folder
 
 
@@ -73,7 +78,7 @@ def test_next_close_forecast_matches_a_local_forecast(spark, workdir):
     bars = forecasting.bars.finite_clean_bars(spark, tables)
     fitted = {
         r.symbol: r
-        for r in forecasting.fit_stored_models(spark, bars, forecasting.stored_specs(spark, tables)).collect()
+        for r in forecasting.stored_models(spark, tables).collect()
     }
     for sym, row in out.items():
         closes = [r.close for r in bars.where(F.col("symbol") == sym).orderBy("datetime").collect()]
@@ -87,12 +92,35 @@ def test_next_close_forecast_matches_a_local_forecast(spark, workdir):
 def test_sharded_training_still_beats_the_last_close(spark):
     bars = _sine_bars(spark, ("AAA",), 400)
     prepared = samples.split_scaled_samples(bars, ("close",), 24, "close")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=24, epochs=30, batch_size=30, shard_size=80, local_epochs=5)
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=24, epochs=30, batch_size=30)
     state = train(spark, prepared.where("split = 'train'"), plan).first()
-    assert state.n_train > 3 * plan.shard_size  # several shards were averaged
     val = prepared.where("split = 'validation'").orderBy("datetime").collect()
     x = np.array([r.x for r in val], dtype=np.float64)
     y = np.array([r.label for r in val])
     model = nn.metrics(y, nn.Network(plan.arch(), np.asarray(state.best_weights)).predict(x))[0]
     naive = nn.metrics(y, x[:, -1, 0])[0]
     assert model < naive
+
+
+def test_retraining_saves_the_next_free_version(spark, workdir):
+    tables = _tables(spark, workdir)
+    # A made-up failed version 7 of the first symbol's model.
+    failed = spark.read.parquet(f"{tables}/models.parquet").where("symbol = 'AAA'").withColumns(
+        {"version": F.lit(7), "status": F.lit("failed"), "model_id": F.lit(9).cast("long")}
+    )
+    failed.write.mode("append").parquet(f"{tables}/models.parquet")
+    found = {r.symbol: r for r in forecasting.stored_models(spark, tables).collect()}
+    assert found["AAA"].version == 1 and found["AAA"].next_version == 8
+    rows = {r.symbol: r for r in forecasting.retrain_warm_start(spark, tables).collect()}
+    assert {s: r.version for s, r in rows.items()} == {"AAA": 8, "BBB": 2}
+    assert rows["AAA"].best_epoch == 30 and not np.allclose(rows["AAA"].weights, found["AAA"].weights)
+
+
+def test_models_with_cut_off_weights_are_passed_over(spark, workdir):
+    tables = _tables(spark, workdir)
+    weights = spark.read.parquet(f"{tables}/model_weights.parquet").collect()
+    cut = [(r.model_id, r.layout, r.weights[: 100 if r.model_id else None]) for r in weights]
+    spark.createDataFrame(cut, "model_id bigint, layout array<string>, weights array<float>").write.mode("overwrite").parquet(
+        f"{tables}/model_weights.parquet"
+    )
+    assert [r.symbol for r in forecasting.forecast_next_close(spark, tables).collect()] == ["AAA"]

@@ -74,7 +74,7 @@ def _sine_bars(spark, symbols=("AAA", "BBB"), hours=160):
 def test_spark_training_is_reproducible_and_logs_every_epoch(spark):
     bars = _sine_bars(spark, ("AAA",), 80)
     prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=4, batch_size=16, shard_size=10_000, local_epochs=2)
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=4, batch_size=16)
     first = train(spark, prepared, plan).collect()
     second = train(spark, prepared, plan).collect()
     assert np.allclose(first[0].best_weights, second[0].best_weights)
@@ -85,7 +85,7 @@ def test_spark_training_is_reproducible_and_logs_every_epoch(spark):
 def test_sharded_training_averages_into_one_model_per_symbol(spark):
     bars = _sine_bars(spark)
     prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=2, batch_size=16, shard_size=40, local_epochs=1)
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=2, batch_size=16)
     state = train(spark, prepared, plan)
     rows = state.collect()
     assert sorted(r.symbol for r in rows) == ["AAA", "BBB"]

@@ -9,10 +9,11 @@ with the probability of their weighted Jaccard similarity. Few points come early
 so the work follows the number of shingles plus the signature's length.
 
 Bands of equal components propose candidates, and exact multiset overlap decides. Within a
-bucket all documents are compared with its first one. Two others need a comparison only if they
-are not yet in one class and their distances to the first differ by no more than the allowed
-distance, since the weighted Jaccard distance obeys the triangle inequality. So a bucket of
-copies takes one comparison for each copy, and no link between different texts is lost.
+bucket all documents are compared with its first one, so a bucket of copies takes one comparison
+for each copy. Where the others of a bucket are still in several classes, links among them may be
+missing. Such buckets are cut into blocks, and each pair of blocks counts its shared shingles as one
+matrix product that returns only the links between classes. So no bucket expands into pairs of rows, no
+task holds more than two blocks, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from candlewick.session import ship_package
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
+# Documents in a block, and columns of a block's matrix at a time.
+BLOCK_DOCUMENTS, MATRIX_COLUMNS = 256, 8192
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,6 +162,59 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, similarity double")
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right."""
+    rows = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    hashes = np.concatenate([*left, *right])
+    order = np.argsort(hashes, kind="stable")
+    rows, hashes = rows[order], hashes[order]
+    column = np.cumsum(np.append(False, hashes[1:] != hashes[:-1])[: len(hashes)])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + MATRIX_COLUMNS)))
+        holds = np.zeros((len(left) + len(right), MATRIX_COLUMNS), np.float32)
+        holds[rows[part], column[part] - first] = 1
+        shared += holds[: len(left)] @ holds[len(left) :].T
+    return shared
+
+
+def links_in_blocks(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` and ``b`` of labels that a link within a bucket of ``members`` connects.
+
+    ``members`` has the columns ``band``, ``bucket``, ``node``, ``label`` and ``n``, the bucket's size.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sides = []
+                for column in batch.columns:
+                    docs = column[i].values
+                    sets = [np.frombuffer(x, "<u4") for x in docs.field("shingles").to_pylist()]
+                    sides.append((docs.field("label").to_numpy(), np.fromiter(map(len, sets), np.int64), sets))
+                (label_a, size_a, sets_a), (label_b, size_b, sets_b) = sides
+                shared = shared_counts(sets_a, sets_b)
+                near = shared >= similarity * (size_a[:, None] + size_b[None, :] - shared) - 1e-6
+                row, col = np.nonzero(near & (label_a[:, None] != label_b[None, :]))
+                # A label is its class's first node, so one link for each pair of labels joins their classes.
+                links = np.unique(np.sort(np.column_stack((label_a[row], label_b[col])), axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    count = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    blocks = (
+        members.withColumn("count", count)
+        .withColumn("block", F.pmod(F.hash("node"), F.col("count")))
+        .join(nodes.select("node", "shingles"), "node")
+        .groupBy("band", "bucket", "block", "count")
+        .agg(F.collect_list(F.struct("label", "shingles")).alias("docs"))
+    )
+    place = ["band", "bucket", "low", "high"]
+    left = blocks.withColumn("high", F.explode(F.sequence(F.col("block"), F.col("count") - 1))).withColumnRenamed("block", "low")
+    right = blocks.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("block")))).withColumnRenamed("block", "high")
+    both = left.select(*place, F.col("docs").alias("left")).join(right.select(*place, F.col("docs").alias("right")), place)
+    return both.select("left", "right").mapInArrow(compare, "a long, b long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node is connected with: columns ``node`` and ``label``.
 
@@ -203,21 +259,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, key:
     measured = stored(similarities(others.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), nodes), "similarities")
     links = measured.where(F.col("similarity") >= similarity)
     labels = connected(links)
-    # What the first documents leave open: different classes, at distances that allow a link.
-    open_ = stored(
-        others.join(measured, (others.node == measured.a) & (others["first"] == measured.b))
-        .join(labels.withColumnRenamed("node", "labelled"), F.col("labelled") == others.node, "left")
-        .select("band", "bucket", others.node, "similarity", F.coalesce("label", others.node).alias("label")),
-        "open",
-    )
-    left, right = open_.alias("l"), open_.alias("r")
-    rest = left.join(
-        right,
-        (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.node") < F.col("r.node"))
-        & (F.col("l.label") != F.col("r.label")) & (F.abs(F.col("l.similarity") - F.col("r.similarity")) <= 1 - similarity + 1e-9),
-    ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    more = similarities(rest, nodes).where(F.col("similarity") >= similarity)
-    labels = connected(links.unionByName(more))
+    # Buckets whose other documents are not all in one class may hide links among them. Bands often
+    # have buckets with the same members, of which one is enough.
+    placed = others.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    open_ = placed.groupBy("band", "bucket").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
+    ).where("low <> high").groupBy("n", "members").agg(F.min(F.struct("band", "bucket")).alias("kept")).select("n", "kept.*")
+    undecided = stored(placed.join(open_, ["band", "bucket"]).select("band", "bucket", "node", "label", "n"), "undecided")
+    more = links_in_blocks(undecided, nodes, similarity)
+    labels = connected(links.select("a", "b").union(more))
     classes = nodes.join(labels, "node", "left").select(*copies, "node", F.coalesce("label", "node").alias("class_id"))
     placed = signed.select("key", *copies).join(classes, copies)
     return placed.select(F.col("key").alias(key), "class_id", F.coalesce(F.col("key") == F.col("class_id"), F.lit(False)).alias("is_first"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import cleaning, evaluation
 from candlewick.plans import bars
 from candlewick.plans.store import stored_predictions
-from candlewick.session import use_utc
+from candlewick.session import scratch_path, use_utc
 from candlewick.sources import models as model_table
 from candlewick.sources.tables import read_table
 
@@ -66,11 +66,13 @@ def unscale_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest trained version of each model, as loading the model table returns it.
+    """Save all models to a model table of this run and load the newest trained version of each.
 
     ``trained_at`` is returned as a UTC timestamp; the instant is the stored one.
     """
-    newest = model_table.newest_trained(models(spark, tables_dir))
+    path = scratch_path(spark, "model-table")
+    model_table.save_models(models(spark, tables_dir), path)
+    newest = model_table.load_models(spark, path)
     return newest.withColumn("trained_at", newest["trained_at"].cast("timestamp"))
 
 

@@ -18,8 +18,10 @@ from candlewick.functions.parsing import MEASURES, all_finite, parse_bar_datetim
 from candlewick.operators import aggregates, cleaning, features, store
 from candlewick.operators.features import scaled
 from candlewick.plans import bars
-from candlewick.session import use_utc
+from candlewick.session import scratch_path, use_utc
+from candlewick.sources import store as sink
 from candlewick.sources.tables import read_table
+from candlewick.sources.topic import publish
 
 # Bars are published and stored for quotes in this market only.
 HOME_MARKET = "USD"
@@ -64,7 +66,13 @@ def latest_closed_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_bar_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour messages for each home-market payload's latest closed bar, as rows."""
+    """Publish each home-market payload's latest closed bar to a topic folder of this run and return the bars."""
+    publish(live_bar_messages(spark, tables_dir), scratch_path(spark, "live-topic"))
+    return live_bars(spark, tables_dir)
+
+
+def live_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest closed bar of each home-market payload, with the format of its message."""
     entries = _with_entries(quote_payloads(spark, tables_dir).where(F.col("market") == HOME_MARKET))
     return _second_latest(entries).select(
         "payload_id", "symbol", F.lit(env.HOUR).alias("format"), *_entry_columns()
@@ -72,8 +80,8 @@ def live_bar_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The key/value messages of :func:`live_bar_publish`, keyed by symbol."""
-    rows = live_bar_publish(spark, tables_dir)
+    """The key/value messages of :func:`live_bars`, keyed by symbol."""
+    rows = live_bars(spark, tables_dir)
     data = F.struct(*[F.col(f) for f in env.RAW_BAR_FIELDS])
     return rows.select(
         "payload_id",
@@ -83,7 +91,11 @@ def live_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each home-market payload's whole history as one train message, bars in time order, as rows."""
+    """Publish each home-market payload's history as one train message to a topic folder of this run.
+
+    Returns the messages' bars in time order.
+    """
+    publish(history_messages(spark, tables_dir), scratch_path(spark, "history-topic"))
     entries = _with_entries(quote_payloads(spark, tables_dir).where(F.col("market") == HOME_MARKET))
     ordered = entries.where(F.size("entries") > 0).select(
         "payload_id", "symbol", F.sort_array("entries").alias("entries")
@@ -123,10 +135,18 @@ def intraday_new_bars(payloads: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def intraday_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars from landed intraday payloads that are not yet in the bar store."""
+    """Load bars of intraday payloads into a store beside the stored bars and return the appended ones.
+
+    The new store and the payloads that give no bar lie in a folder of this run.
+    """
     payloads = quote_payloads(spark, tables_dir)
     stored = read_table(spark, tables_dir, "stored_bars")
-    return intraday_new_bars(payloads, stored).select("symbol", "datetime", *MEASURES)
+    target = scratch_path(spark, "payload-load")
+    intraday_new_bars(payloads, stored).select("symbol", "datetime", *MEASURES).write.parquet(f"{target}/bars")
+    fresh = spark.read.parquet(f"{target}/bars")
+    sink.append_documents(sink.new_doc_ids(store.nest_documents(fresh)), f"{target}/store")
+    sink.append_rows(payload_rejects(payloads), f"{target}/rejects")
+    return fresh
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:

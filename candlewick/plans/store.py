@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import cleaning, store
 from candlewick.plans import bars, payloads
-from candlewick.session import use_utc
+from candlewick.session import scratch_path, use_utc
 from candlewick.sources import store as sink
 from candlewick.sources.tables import read_table
 
@@ -58,14 +58,22 @@ def new_bars_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_bars_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents a load of the landed bar files appends to the bar store."""
-    return store.nest_documents(new_bars_only(spark, tables_dir))
+    """Load the landed bar files into a store beside the stored bars and return the appended documents.
+
+    The new store and the quarantine of invalid rows lie in a folder of this run.
+    """
+    target = scratch_path(use_utc(spark), "bar-load")
+    run = _checkpointed(spark, store.nest_documents(new_bars_only(spark, tables_dir)), "landed-bars")
+    sink.append_documents(sink.new_doc_ids(run), f"{target}/store")
+    records = read_table(spark, tables_dir, "bar_records")
+    sink.append_rows(cleaning.quarantine(records, keep=bars.LANDING_ORDER), f"{target}/quarantine")
+    return run
 
 
 def new_predictions_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct prediction records, as replaying the prediction log into an empty store keeps them."""
-    distinct = store.distinct_predictions(stored_predictions(spark, tables_dir))
-    return distinct.select("doc_id", *store.PREDICTION_FIELDS)
+    """Replay the prediction log into an empty store of this run and return what it keeps."""
+    log = stored_predictions(spark, tables_dir)
+    return load_predictions(spark, log, f"{scratch_path(spark, 'prediction-load')}/store")
 
 
 def load_landed_bars(
@@ -143,8 +151,6 @@ def _checkpointed(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
     The append and the returned rows then come from the same computation, and
     the rows to append are fixed before the store changes under the read.
     """
-    from candlewick.session import scratch_path
-
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)

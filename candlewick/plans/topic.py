@@ -9,9 +9,9 @@ from candlewick.functions import envelopes as env
 from candlewick.functions.parsing import MEASURES
 from candlewick.operators import cleaning, messages, samples
 from candlewick.plans import bars
-from candlewick.session import use_utc
+from candlewick.session import scratch_path, use_utc
 from candlewick.sources.tables import read_table
-from candlewick.sources.topic import BAR_TOPIC
+from candlewick.sources.topic import BAR_TOPIC, publish
 
 # Messages published without a key belong to this symbol.
 DEFAULT_SYMBOL = "VELQ"
@@ -64,8 +64,10 @@ def history_training_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean bars as hour messages keyed by symbol, decoded back as a consumer reads them."""
-    msgs = messages.hour_messages(bars.clean_bars(spark, tables_dir))
+    """Write clean bars as hour messages to a topic folder of this run, and decode them as a consumer reads them."""
+    path = scratch_path(spark, "hour-topic")
+    publish(messages.hour_messages(bars.clean_bars(spark, tables_dir)), path)
+    msgs = spark.read.parquet(path)
     as_records = msgs.select(
         "key",
         "value",

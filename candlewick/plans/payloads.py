@@ -118,7 +118,7 @@ def history_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _home_raw_bars(payloads: DataFrame) -> DataFrame:
+def home_raw_bars(payloads: DataFrame) -> DataFrame:
     entries = _with_entries(
         payloads.where((F.col("market") == HOME_MARKET) & F.col("symbol").isNotNull())
     )
@@ -129,7 +129,7 @@ def _home_raw_bars(payloads: DataFrame) -> DataFrame:
 
 def intraday_new_bars(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     """Typed, de-duplicated bars of home-market payloads that the bar store lacks."""
-    typed = cleaning.type_bars(_home_raw_bars(payloads), keep=PAYLOAD_ORDER)
+    typed = cleaning.type_bars(home_raw_bars(payloads), keep=PAYLOAD_ORDER)
     first = cleaning.first_valid_copy_per_hour(typed, order=PAYLOAD_ORDER)
     return store.absent_from_store(first, stored)
 

@@ -22,6 +22,7 @@ from candlewick.operators.features import scaled, unscaled
 from candlewick.plans import bars, topic
 from candlewick.plans.evaluation import models as model_rows
 from candlewick.session import scratch_path, use_utc
+from candlewick.sources import store as sink
 from candlewick.sources.models import save_models
 from candlewick.sources.tables import read_table
 
@@ -358,12 +359,12 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
     """Refresh each symbol from its cached day of bars: store, average, retrain and validate.
 
     For every symbol with cached bars the bar store lacks: the new bars are
-    the documents a load would append; ``ma_24`` is the 24-bar moving average
+    appended to a store beside the stored bars, in a folder of this run; ``ma_24`` is the 24-bar moving average
     at the newest new bar over stored history plus the new bars; the symbol's
     current model is retrained from its weights on the new bars' samples (each
     window reaching back into stored history), with the last fifth of those
     samples held out; the candidate replaces the incumbent only with a strictly
-    lower MSE on them.
+    lower MSE on them. Candidates are saved under the next free version.
     """
     from candlewick.plans import payloads as pl
     from candlewick.plans.store import stored_bars
@@ -378,6 +379,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
     cached = cleaning.first_valid_copy_per_hour(cleaning.type_bars(raw, keep=order), order)
     docs = stored_bars(spark, tables_dir)
     new = store.absent_from_store(cleaning.finite_bars(cached), docs.select("symbol", "date", "time"))
+    target = scratch_path(spark, "daily-refresh")
+    new.select("symbol", "datetime", *MEASURES).write.parquet(f"{target}/new-bars")
+    new = spark.read.parquet(f"{target}/new-bars")
+    sink.append_documents(sink.new_doc_ids(store.nest_documents(new)), f"{target}/store")
     history = cleaning.finite_bars(counted_documents(docs)).unionByName(new.select("symbol", "datetime", *MEASURES))
     new_keys = new.select("symbol", "datetime")
     averages = series.moving_average(history, 24, "ma_24").join(new_keys, ["symbol", "datetime"], "left_semi")
@@ -400,7 +405,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day: str | None = None)
     results = []
     for (mine, feats, ts), state in zip(groups, train_many(spark, jobs)):
         candidate = mine.drop("weights").join(state.select("symbol", F.col("best_weights").alias("weights")), "symbol")
-        candidate = candidate.withColumn("version", F.col("next_version"))
+        candidate = candidate.withColumn("version", F.col("next_version")).drop("next_version").withColumn("status", F.lit("trained"))
+        save_models(candidate, f"{target}/models")
         val = validation.join(mine.select("symbol"), "symbol", "left_semi").select("symbol", "datetime", "x", "label")
         inc_pred = score(val.select("symbol", "datetime", "x"), mine, ts, feats).join(val, ["symbol", "datetime"])
         cand_pred = score(val.select("symbol", "datetime", "x"), candidate, ts, feats).join(val, ["symbol", "datetime"])

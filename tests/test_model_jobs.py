@@ -1,6 +1,7 @@
 """Model jobs against brute-force local computations on small made-up tables."""
 
 import datetime as dt
+import json
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -124,3 +125,24 @@ def test_models_with_cut_off_weights_are_passed_over(spark, workdir):
         f"{tables}/model_weights.parquet"
     )
     assert [r.symbol for r in forecasting.forecast_next_close(spark, tables).collect()] == ["AAA"]
+
+
+def test_daily_refresh_retrains_on_the_cached_day(spark, workdir):
+    tables = _tables(spark, workdir)
+    # Made-up caches of one day for the first symbol, and an older day in the bar store.
+    start = dt.datetime(2026, 1, 1)
+    bar = lambda h: {k: str(100 + 10 * np.sin(h / 4.0)) for k in ("open", "high", "low", "close", "volume")}
+    cached = [{"datetime": str(start + dt.timedelta(hours=h)), **bar(h)} for h in range(24, 48)]
+    spark.createDataFrame(
+        [(1, "AAA", start + dt.timedelta(hours=49), json.dumps({"cached_data": cached}))],
+        "snapshot_id bigint, symbol string, written_at timestamp_ntz, body string",
+    ).write.parquet(f"{tables}/cache_snapshots.parquet")
+    stored = [(f"{h:024x}", "AAA", "2026-01-01", f"{h:02d}:00:00", tuple(float(v) for v in bar(h).values())) for h in range(24)]
+    spark.createDataFrame(
+        stored,
+        "doc_id string, symbol string, date string, time string, "
+        "OHLCV struct<open:double,high:double,low:double,close:double,volume:double>",
+    ).write.parquet(f"{tables}/stored_bars.parquet")
+    (row,) = forecasting.daily_refresh(spark, tables).collect()
+    assert (row.symbol, row.new_bars, row.incumbent_version, row.candidate_version) == ("AAA", 24, 1, 2)
+    assert row.promote == (row.candidate_mse < row.incumbent_mse) and row.validation_samples > 0

@@ -2,9 +2,9 @@
 
 A closed syncmer is a run of ``K`` words whose smallest word, by hash, stands first or last in
 the run. Whether a run is one depends on its own words alone, not on what surrounds it as with minimizers,
-so two texts choose the same anchors wherever they share a passage. A fingerprint keeps the
-anchors with the smallest hashes, in the order of the text: a sample of the whole text
-that is alike for alike texts, and whose order shows where passages match.
+so two texts choose the same anchors wherever they share a passage. A fingerprint keeps all
+anchors in the order of the text, about two for five words, so it grows with the text and shows where
+passages match.
 """
 
 from __future__ import annotations
@@ -13,42 +13,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 5
-ANCHORS = 48
 # Neighbours are found in buckets of consecutive keys. The buckets' first keys are put in order in one place.
 BUCKET_DOCUMENTS, MOST_BUCKETS = 256, 100_000
-BLANKS = r"[\x20\x09-\x0D]+"
+# Blanks as they stand in SQL strings, which take one backslash of two.
+BLANKS, BLANK_ENDS = r"[\\x20\\x09-\\x0D]+", r" \t\n\u000b\u000c\r"
 
 
 def fingerprint(text: str) -> Column:
-    """The fingerprint of a text column: its anchors as 8 hexadecimal digits each, joined by blanks.
+    """The fingerprint of a text column: all its anchors as 8 hexadecimal digits each, joined by blanks.
 
+    An anchor that occurs again has other digits each time, so repeated passages weigh as often as they occur.
     A text without an anchor, such as one with fewer than ``K`` words, has one made from all of it. Equal
     texts have equal fingerprints.
     """
     # Arrays of one element name intermediate results, so that each is computed once.
-    hashes = f"transform(split(btrim({text}, ' \\t\\n\\u000b\\f\\r'), '{BLANKS}'), w -> xxhash64(w))"
+    hashes = f"transform(split(btrim({text}, '{BLANK_ENDS}'), '{BLANKS}'), w -> xxhash64(w))"
     inner = "least(" + ", ".join(f"h[i + {j}]" for j in range(1, K - 1)) + ")"
     run = ", ".join(f"h[i + {j}]" for j in range(K))
     anchors = (
         f"filter(transform(slice(h, 1, size(h) - {K - 1}), (x, i) -> case when least(x, h[i + {K - 1}]) <= {inner} "
         f"then xxhash64({run}) & 4294967295L end), a -> a is not null)"
     )
-    chosen = f"array_distinct({anchors})"
-    smallest = f"transform(array(a), a -> case when size(a) <= {ANCHORS} then a else array_intersect(a, slice(array_sort(a), 1, {ANCHORS})) end)[0]"
-    named = f"transform(transform(array({chosen}), a -> {smallest}), a -> array_join(transform(a, x -> lower(lpad(hex(x), 8, '0'))), ' '))[0]"
+    told_apart = f"transform(array({anchors}), a -> case when size(array_distinct(a)) = size(a) then a else {numbered('a')} end)"
+    named = f"transform({told_apart}, a -> case when size(a) > 0 then array_join(transform(a, x -> lower(lpad(hex(x), 8, '0'))), ' ') end)[0]"
     short = f"lower(lpad(hex(xxhash64({text}) & 4294967295L), 8, '0'))"
-    return F.expr(f"coalesce(transform(array({hashes}), h -> case when size(h) >= {K} then nullif({named}, '') end)[0], {short})")
+    return F.expr(f"coalesce(transform(array({hashes}), h -> case when size(h) >= {K} then {named} end)[0], {short})")
+
+
+def numbered(anchors: str) -> str:
+    """SQL for an array of 32-bit numbers in which every further occurrence of a number is hashed with its count."""
+    # Sorted by number and place, equal numbers stand together; each such group is counted from 0.
+    together = f"sort_array(transform({anchors}, (x, i) -> shiftleft(x, 31) | i))"
+    starts = "filter(sequence(0, size(s) - 1), k -> k = 0 or shiftright(s[k], 31) <> shiftright(get(s, k - 1), 31))"
+    counts = f"transform(array({starts}), g -> flatten(transform(g, (k, m) -> sequence(0, coalesce(get(g, m + 1), size(s)) - k - 1))))[0]"
+    again = "case when n = 0 then shiftright(v, 31) else xxhash64(shiftright(v, 31), n) & 4294967295L end"
+    in_order = f"sort_array(zip_with(s, {counts}, (v, n) -> shiftleft(v & 2147483647L, 32) | {again}))"
+    return f"transform(transform(array({together}), s -> {in_order})[0], x -> x & 4294967295L)"
 
 
 def likeness(one: Column, other: Column) -> Column:
     """How alike two texts are by their fingerprints, from 0 to 1.
 
-    This is the share of common anchors among the smallest ones of both together, an estimate of the
-    Jaccard similarity of all anchors.
+    Anchors of both texts are matched by position: one counts if it follows the same shared anchor in both, or is the
+    first shared one in both. The result is their share of all anchors of the two texts. So inserted or
+    missing passages do not break the matches after them, and the same anchors in another order do not match.
     """
-    a, b = F.split(one, " "), F.split(other, " ")
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, ANCHORS)
-    return F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
+    named = lambda value, use: F.transform(F.array(value), use)[0]
+    # An intersection keeps the order of its first array.
+    steps = lambda shared: F.transform(shared, lambda x, i: F.concat(F.coalesce(F.get(shared, i - 1), F.lit("")), x))
+    matched = lambda a, b: named(
+        F.array_intersect(a, b),
+        lambda c: named(F.array_intersect(b, a), lambda d: F.when(c == d, F.size(c)).otherwise(F.size(F.array_intersect(steps(c), steps(d))))),
+    )
+    return named(F.split(one, " "), lambda a: named(F.split(other, " "), lambda b: matched(a, b) / F.size(F.array_union(a, b))))
 
 
 def with_next(docs: DataFrame) -> DataFrame:

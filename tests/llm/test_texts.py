@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm import fingerprints, labels, license_scan, near_duplicates, quality_classifier, quality_rules, toxicity
 from candlewick.sources.tables import read_table
@@ -82,6 +83,28 @@ def test_fingerprints_follow_the_text(documents, texts):
     assert np.mean([r.near_edited for r in long]) > np.mean([r.near_next for r in long]) + 0.2
 
 
+def test_fingerprints_hold_the_whole_text_in_order(spark):
+    # Made-up texts of numbered words.
+    words = [f"w{i}" for i in range(3000)]
+    repeated = words[:20]
+    texts = {
+        "whole": words, "late edit": words[:2400] + [f"x{i}" for i in range(600)], "inserted": ["new"] * 3 + words,
+        "shuffled": [w for i in np.random.default_rng(3).permutation(300) for w in words[10 * i : 10 * i + 10]],
+        "other": [f"v{i}" for i in range(3000)], "twice": repeated * 40, "once": repeated * 20,
+    }
+    docs = spark.createDataFrame([(name, " ".join(text)) for name, text in texts.items()], "name string, text string")
+    prints = docs.withColumn("fingerprint", fingerprints.fingerprint("text")).cache()
+    anchors = {r.name: r.fingerprint.split() for r in prints.collect()}
+    assert 0.35 < len(anchors["whole"]) / len(words) < 0.45 and all(len(set(a)) == len(a) for a in anchors.values())
+    start = prints.where("name = 'whole'").select("fingerprint").first()[0]
+    alike = {r.name: r.x for r in prints.select("name", fingerprints.likeness(F.lit(start), F.col("fingerprint")).alias("x")).collect()}
+    assert alike["whole"] == 1 and alike["inserted"] > 0.98 and alike["other"] == 0
+    assert abs(alike["late edit"] - 2400 / 3600) < 0.03
+    shared = len(set(anchors["whole"]) & set(anchors["shuffled"])) / len(set(anchors["whole"]) | set(anchors["shuffled"]))
+    assert alike["shuffled"] < shared - 0.1
+    assert len(anchors["twice"]) > 1.9 * len(anchors["once"])
+
+
 def brute_force_classes(texts):
     parent = {i: i for i in texts}
 

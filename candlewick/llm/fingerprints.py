@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 K = 5
 # Neighbours are found in buckets of consecutive keys. The buckets' first keys are put in order in one place.
 BUCKET_DOCUMENTS, MOST_BUCKETS = 256, 100_000
+# Sampled rows for each bucket, and how many characters of a text tell rows with equal keys apart.
+SAMPLED, BEGINNING = 10, 32
 # Blanks as they stand in SQL strings, which take one backslash of two.
 BLANKS, BLANK_ENDS = r"[\\x20\\x09-\\x0D]+", r" \t\n\u000b\u000c\r"
 
@@ -68,31 +70,42 @@ def likeness(one: Column, other: Column) -> Column:
     return named(F.split(one, " "), lambda a: named(F.split(other, " "), lambda b: matched(a, b) / F.size(F.array_union(a, b))))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Add ``next_text`` and ``next_fingerprint``, those of the next row by ``place``; the first follows the last.
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """Add ``bucket``, a number that rises with ``place`` and ``text`` and is shared by about ``BUCKET_DOCUMENTS`` rows.
 
-    ``docs`` has the columns ``place``, a number, ``text`` and ``fingerprint``. Texts move once, to the bucket of
-    their place; only each bucket's last row looks into another bucket. Places that lie very unevenly make some
-    buckets large, which are then sorted on disk.
+    The buckets' bounds are quantiles of a sample, so they follow the places however these lie. Rows with equal places are
+    divided by how their texts begin; those whose first ``BEGINNING`` characters are equal too stay together.
     """
-    low, high, n = docs.agg(F.min("place"), F.max("place"), F.count("*")).first()
+    n = docs.count()
     buckets = min(max(n // BUCKET_DOCUMENTS, 1), MOST_BUCKETS)
-    width = ((high or 0) - (low or 0)) // buckets + 1
-    numbered = docs.withColumn("bucket", F.floor((F.col("place") - F.lit(low or 0)) / width))
-    in_bucket = Window.partitionBy("bucket").orderBy("place", "text")
-    inside = numbered.withColumns(
-        {"inner_text": F.lead("text").over(in_bucket), "inner_fingerprint": F.lead("fingerprint").over(in_bucket)}
-    )
+    # Hexadecimal digits sort as the bytes do, and as the places do once the sign bit is turned.
+    place = F.lpad(F.hex(F.col("place").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    order = F.concat(place, F.hex(F.substring("text", 1, BEGINNING)))
+    sample = docs.select(order.alias("at")).sample(min(SAMPLED * buckets / max(n, 1), 1.0), seed=1).toArrow().sort_by("at")["at"]
+    bounds = ["", *(sample[k * len(sample) // buckets].as_py() for k in range(1, buckets) if len(sample))]
+    lower = F.split(F.lit(",".join(bounds)), ",")
+    # Binary search for the last bound that is not above the row.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(lower, at + step - 1) <= order, at + step).otherwise(at))
+    return docs.withColumn("bucket", found)
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """Add ``next_text``, the text of the next row by ``place`` and ``text``; the first follows the last.
+
+    ``docs`` has the columns ``place``, a long, and ``text``. Texts move once, to the bucket of their place; only each
+    bucket's last row looks into another bucket.
+    """
+    ranged = in_ranges(docs)
+    inside = ranged.withColumn("inner_text", F.lead("text").over(Window.partitionBy("bucket").orderBy("place", "text")))
     # At most MOST_BUCKETS first rows, one for each bucket.
-    heads = numbered.groupBy("bucket").agg(F.min("place").alias("head"))
-    following = heads.select(
-        F.col("bucket").alias("before"), F.coalesce(F.lead("head").over(Window.orderBy("bucket")), F.lit(low)).alias("place")
+    everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = ranged.groupBy("bucket").agg(F.min("place").alias("place")).select(
+        "bucket", "place", F.coalesce(F.lag("bucket").over(Window.orderBy("bucket")), F.last("bucket").over(everything)).alias("before")
     )
-    first = docs.select("place", "text").join(F.broadcast(following), "place").groupBy("before").agg(F.min("text").alias("head_text"))
+    first = ranged.join(F.broadcast(heads), ["bucket", "place"]).groupBy("before").agg(F.min("text").alias("head_text"))
     return inside.join(first, inside.bucket == first.before, "left").select(
-        *docs.columns,
-        F.coalesce("inner_text", "head_text").alias("next_text"),
-        F.coalesce("inner_fingerprint", fingerprint("head_text")).alias("next_fingerprint"),
+        *docs.columns, F.coalesce("inner_text", "head_text").alias("next_text")
     )
 
 
@@ -108,15 +121,17 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     rows = docs.select(
         docs[key].alias("key"),
-        F.coalesce(docs[key].cast("long"), F.lit(-(2**62))).alias("place"),
+        F.coalesce(docs[key].cast("long"), F.lit(-(2**63))).alias("place"),
         F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"),
     )
-    paired = with_next(rows.withColumn("fingerprint", fingerprint("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    paired = with_next(rows).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = paired.withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
     )
-    return edited.withColumn("edited_fingerprint", fingerprint("edited")).select(
+    # Fingerprints grow with the texts, so they are made where the texts are, not moved with them.
+    prints = {"fingerprint": fingerprint("text"), "edited_fingerprint": fingerprint("edited"), "next_fingerprint": fingerprint("next_text")}
+    return edited.withColumns(prints).select(
         F.col("key").alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),

@@ -105,6 +105,18 @@ def test_fingerprints_hold_the_whole_text_in_order(spark):
     assert len(anchors["twice"]) > 1.9 * len(anchors["once"])
 
 
+def test_outlying_and_missing_keys_leave_documents_spread(spark):
+    # Made-up keys: most lie close together, one far away, and many are missing.
+    keys = [*range(3000), 2**62, *[None] * 1000]
+    rows = [(k, f"text {i} of many") for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    placed = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), "text")
+    assert fingerprints.in_ranges(placed).groupBy("bucket").count().agg(F.max("count")).first()[0] < 1000
+    order = sorted((-(2**63) if k is None else k, text) for k, text in rows)
+    following = {here[1]: after[1] for here, after in zip(order, order[1:] + order[:1])}
+    assert {r.text: r.next_text for r in fingerprints.with_next(placed).collect()} == following
+
+
 def brute_force_classes(texts):
     parent = {i: i for i in texts}
 

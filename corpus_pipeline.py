@@ -18,6 +18,8 @@ from candlewick.llm.quality_rules import judge
 from candlewick.llm.stored import stored
 from candlewick.sources.tables import read_table
 
+ROW = "row_in_stage"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the quality classifier scores as good."""
@@ -26,12 +28,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the weighed quality rules keep."""
-    return with_keys(docs, judge(docs).where("kept"))
+    rows = numbered(docs)
+    return chosen(rows, judge(rows, key=ROW).where("kept"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class."""
-    return with_keys(docs, near_duplicate_classes(docs).where("is_first"))
+    """Keep one row of each near-duplicate class: one with the smallest ``doc_id``, or with none if all are null."""
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows, key=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    return chosen(rows, classes.groupBy("class_id").agg(first.alias("first")).select(f"first.{ROW}"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,9 +45,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return pack(docs)
 
 
-def with_keys(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among those kept; rows that share an id stay or go together, null ids go."""
-    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same; ids may be null or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is among those kept, without it."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(*(name for name in rows.columns if name != ROW))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """License notices in texts by an exact set-similarity join.
 
-A text block matches a notice if it holds at least a given share of the notice's words. Blocks
+A text block matches a notice if it holds at least a given share of the notice's words, and the names
+in it by which similar notices differ. Blocks
 are overlapping windows of words. All words of the notices have one order, from the rarest in the
 corpus to the most frequent. A block that holds enough of a notice must share one of the notice's first few
 words, and these are so rare that most texts are out after one look. The blocks of the others are joined with the
@@ -31,14 +32,19 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution share alike 4 0 international license"),
     ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution non commercial 4 0 international license"),
     ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain by waiving all rights"),
     ("all-rights-reserved", "no part of this publication may be reproduced distributed or transmitted in any form without the prior written permission of the publisher"),
 )
+# Names that tell a license from others with nearly the same notice. A block must hold those that the notice holds.
+NAMES = ("mit", "apache", "gnu", "gnu lesser", "gnu library", "mozilla", "sharealike", "share alike", "noncommercial", "non commercial")
 CONTAINMENT = 0.8
 # Every passage of up to this many words lies within one block of twice as many.
 BLOCK_STEP = 32
@@ -46,11 +52,12 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 class Notice(NamedTuple):
-    """A notice's label, its distinct words in the common order, and how many of them a block must hold."""
+    """A notice's label, its distinct words in the common order, how many of them a block must hold, and the names it must hold."""
 
     label: str
     words: list[str]
     least: int
+    names: list[str]
 
     def prefix(self) -> list[str]:
         """The first words, one of which every matching block holds."""
@@ -85,7 +92,8 @@ def matching_blocks(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
     ordered = []
     for label, text in notices:
         distinct = sorted(set(text.split()), key=order.index)
-        ordered.append(Notice(label, distinct, math.ceil(containment * len(distinct) - 1e-9)))
+        names = [name for name in NAMES if f" {name} " in f" {text} "]
+        ordered.append(Notice(label, distinct, math.ceil(containment * len(distinct) - 1e-9), names))
     literal = lambda words: F.array(*map(F.lit, words))
 
     holding = texts.select("key", "digest", F.split(F.btrim("spaced"), " +").alias("words")).where(
@@ -93,13 +101,15 @@ def matching_blocks(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
     )
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - BLOCK_STEP - 1, F.lit(0)), F.lit(BLOCK_STEP))
     # An intersection keeps the order of its first array, so a block's words come out in the common order.
+    passage = F.slice("words", F.col("first_word") + 1, 2 * BLOCK_STEP)
     blocks = holding.select("key", "digest", "words", F.explode(starts).alias("first_word")).select(
         "key", "digest", "first_word",
-        F.array_intersect(literal(order), F.slice("words", F.col("first_word") + 1, 2 * BLOCK_STEP)).alias("block"),
-    )
+        F.array_intersect(literal(order), passage).alias("block"),
+        F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" ")).alias("passage"),
+    ).select("key", "digest", "first_word", "block", F.filter(literal(NAMES), lambda name: F.contains(F.col("passage"), F.concat(F.lit(" "), name, F.lit(" ")))).alias("held_names"))
     prefixes = texts.sparkSession.createDataFrame(
-        [(n.label, n.words, n.least, word, place) for n in ordered for place, word in enumerate(n.prefix())],
-        "label string, notice array<string>, least int, word string, place int",
+        [(n.label, n.words, n.least, n.names, word, place) for n in ordered for place, word in enumerate(n.prefix())],
+        "label string, notice array<string>, least int, names array<string>, word string, place int",
     )
     shared = blocks.select("*", F.posexplode("block").alias("block_place", "word"))
     left = F.least(F.size("notice") - F.col("place"), F.size("block") - F.col("block_place"))
@@ -109,6 +119,7 @@ def matching_blocks(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
         shared.join(F.broadcast(prefixes), "word")
         .where(left >= F.col("least"))
         .where(held >= F.col("least"))
+        .where(F.size(F.array_except("names", "held_names")) == 0)
         .select("key", "digest", "first_word", "label", (held / F.size("notice")).alias("containment"))
         .distinct()
     )

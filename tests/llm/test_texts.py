@@ -45,6 +45,20 @@ def test_notices_match_by_containment(spark):
     assert sorted((r.doc_id or 0, r.labels, r.score) for r in found) == [(0, label, 1.0), (1, "", 0.0), (1, label, 1.0), (2, "", 0.0), (3, "", 0.0)]
 
 
+def test_notices_that_differ_in_a_name_are_told_apart(spark):
+    notices = {label: text for label, text in reversed(license_scan.NOTICES)}
+    cases = {
+        "released under the terms of the BSD license": "", "released under the terms of the MIT license": "mit",
+        "This library is free: " + notices["gpl"]: "gpl", notices["lgpl"]: "lgpl", notices["lgpl"].replace("lesser", "library"): "lgpl",
+        notices["cc-by"]: "cc-by", notices["mpl-2"].replace("mozilla", "eclipse"): "",
+        notices["cc-by"].replace("attribution", "Attribution-NonCommercial"): "cc-by,cc-by-nc",
+        notices["cc-by"].replace("attribution", "Attribution-Non-Commercial-Share-Alike"): "cc-by,cc-by-nc,cc-by-sa",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_quality_measures_equal_a_plain_count(documents, texts):
     for row in quality_rules.judge(documents).collect():
         text = texts[row.doc_id]

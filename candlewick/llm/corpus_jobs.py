@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import bpe, fingerprints, license_scan, near_duplicates, packing, quality_classifier, quality_rules, token_counts, token_store, toxicity
+from candlewick.llm.centroid_clusters import cluster_vectors
 from candlewick.llm.labels import held_out
+from candlewick.llm.main_text import main_text
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
@@ -91,3 +93,17 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with how alike they and neighbours are."""
     return fingerprints.compare_with_edits(read_table(spark, tables, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster every embedding around 16 centroids, to balance a corpus by topic; a centroid shows as its digest."""
+    clusters = cluster_vectors(read_table(spark, tables, "embeddings"))
+    return clusters.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts and comments."""
+    pages = read_table(spark, tables, "pages").withColumn("page", F.struct("page_id", "url"))
+    return main_text(pages, key="page").select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -100,6 +100,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_RUN_FOLDERS[app]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`scratch_path` gave in this application; any other is an error."""
+    if not path.startswith(f"{_RUN_FOLDERS.get(spark.sparkContext.applicationId)}/"):
+        raise ValueError(f"{path} was not made by this application")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 _SHIPPED: set[str] = set()
 
 

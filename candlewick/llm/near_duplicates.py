@@ -12,8 +12,8 @@ Bands of equal components propose candidates, and exact multiset overlap decides
 bucket all documents are compared with its first one, so a bucket of copies takes one comparison
 for each copy. Where the others of a bucket are still in several classes, links among them may be
 missing. Such buckets are cut into blocks, and each pair of blocks counts its shared shingles as one
-matrix product that returns only the links between classes. So no bucket expands into pairs of rows, no
-task holds more than two blocks, and no link between different texts is lost.
+matrix product that returns only the links between classes. So no bucket expands into pairs of rows, and no
+task holds more than two blocks. A link is lost only where no band of the two documents agrees.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.bpe import binary_rows
 from candlewick.llm.pieces import mixed, text_chunks
-from candlewick.llm.stored import stored
+from candlewick.llm.stored import stored, stored_result
 from candlewick.llm.words import find_words, shingles
 from candlewick.session import ship_package
 
@@ -95,7 +96,7 @@ def digest(values: np.ndarray, offsets: np.ndarray, salt: int) -> np.ndarray:
 
 
 def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """For each document its words' digest, its band keys and its shingles as a sorted set of 32-bit hashes.
+    """For each document a number of its own, its words' digest, its band keys and its shingles as a sorted set of 32-bit hashes.
 
     The n-th occurrence of a shingle has a hash of its own, so overlap of these sets is overlap of multisets.
     A text without words has its characters' digest, no bands and no shingles.
@@ -103,9 +104,11 @@ def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, last, codes, rows in text_chunks(batch.column(1)):
                 words, n = find_words(codes, rows), last - first
+                numbers, row_number = np.arange(row_number, row_number + n), row_number + n
                 wordless = np.diff(words.rows) == 0
                 digests = [
                     pa.array(np.where(wordless, digest(codes, rows, salt), digest(words.hashes, words.rows, salt)).view(np.int64))
@@ -125,15 +128,15 @@ def sign(docs: DataFrame, key: str, text: str) -> DataFrame:
                 single = np.sort((np.repeat(row, counts).astype(np.uint64) << np.uint64(32)) | single)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(first, n), *digests,
+                        pa.array(numbers), batch.column(0).slice(first, n), *digests,
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[filled].ravel().view(np.int64))),
                         binary_rows(single.astype(np.uint32), offsets),
                     ],
-                    names=["key", "digest", "digest2", "bands", "shingles"],
+                    names=["node", "key", "digest", "digest2", "bands", "shingles"],
                 )
 
     rows = docs.select(docs[key].cast("long").alias("key"), docs[text].cast("string").alias("text"))
-    return rows.mapInArrow(signed, "key long, digest long, digest2 long, bands array<long>, shingles binary")
+    return rows.mapInArrow(signed, "node long, key long, digest long, digest2 long, bands array<long>, shingles binary")
 
 
 def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -156,6 +159,9 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similarity = shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(similarity)], names=["a", "b", "similarity"])
 
+    # Most documents are in no pair; theirs are left behind before any shingles move.
+    paired = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    texts = texts.join(paired, "node", "left_semi")
     sides = pairs
     for side in ("a", "b"):
         sides = sides.join(texts.select(F.col("node").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
@@ -234,30 +240,32 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each document: ``key``, ``class_id`` and ``is_first``.
+    """One row for each document: ``key``, ``class_id``, ``is_first`` and ``n_links``.
 
-    ``class_id`` is the smallest key in the class, and ``is_first`` marks the one row that stands for it.
-    Documents share a class if a chain of pairs with at least ``similarity`` connects them. Texts
+    ``class_id`` is the smallest key in the class, ``is_first`` marks the one row that stands for it, and
+    ``n_links`` counts the compared pairs of different texts in the class that are alike enough.
+    Documents share a class if a chain of such pairs connects them. Pairs with at least ``similarity`` share a band, and
+    so are compared, with a probability of 0.999; a pair that does not can still be connected by others. Texts
     whose words are equal are copies. Texts without words, null and empty ones among them, are copies if
-    their characters are equal. Repeated rows are copies and give equal results, so all rows of a first key are
-    first. A row with a null key joins its class but is never first; a class of such rows has a number made from its
-    words. Keys are integers. An empty table gives no rows. Other columns are left out.
+    their characters are equal. Documents with equal keys are told apart. A row with a null key joins its class, and is
+    first only if all are null; such a class has a number made from its words. Keys are integers. An empty table gives no
+    rows. Other columns are left out.
     """
+    return stored_result(lambda: classes(docs, similarity, key, text), "near-duplicate-classes")
+
+
+def classes(docs: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
     signed = stored(sign(docs, key, text), "signatures")
     copies = ["digest", "digest2"]
-    # Copies are one node, named by their smallest key.
-    nodes = stored(
-        signed.groupBy(*copies).agg(
-            F.coalesce(F.min("key"), F.xxhash64(*copies)).alias("node"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")
-        ),
-        "nodes",
-    )
-    buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    # Copies are one node, named by the number of one of them.
+    nodes = stored(signed.groupBy(*copies).agg(F.min("node").alias("node")), "nodes")
+    bands = signed.select("node", "bands").join(nodes.select("node"), "node", "left_semi")
+    buckets = stored(bands.select("node", F.posexplode("bands").alias("band", "bucket")), "bands")
     first = buckets.groupBy("band", "bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(buckets.join(first, ["band", "bucket"]), "buckets")
     others = members.where("node <> first")
-    measured = stored(similarities(others.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), nodes), "similarities")
-    links = measured.where(F.col("similarity") >= similarity)
+    measured = stored(similarities(others.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), signed), "similarities")
+    links = measured.where(F.col("similarity") >= similarity).select("a", "b")
     labels = connected(links)
     # Buckets whose other documents are not all in one class may hide links among them. Bands often
     # have buckets with the same members, of which one is enough.
@@ -266,8 +274,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, key:
         F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
     ).where("low <> high").groupBy("n", "members").agg(F.min(F.struct("band", "bucket")).alias("kept")).select("n", "kept.*")
     undecided = stored(placed.join(open_, ["band", "bucket"]).select("band", "bucket", "node", "label", "n"), "undecided")
-    more = links_in_blocks(undecided, nodes, similarity)
-    labels = connected(links.select("a", "b").union(more))
-    classes = nodes.join(labels, "node", "left").select(*copies, "node", F.coalesce("label", "node").alias("class_id"))
-    placed = signed.select("key", *copies).join(classes, copies)
-    return placed.select(F.col("key").alias(key), "class_id", F.coalesce(F.col("key") == F.col("class_id"), F.lit(False)).alias("is_first"))
+    links = stored(links.union(links_in_blocks(undecided, signed, similarity)).distinct(), "links")
+    labels = connected(links)
+    counts = links.join(labels, links.a == labels.node).groupBy("label").agg(F.count("*").alias("n_links"))
+    grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(counts, "label", "left")
+    rows = stored(signed.select("node", "key", *copies).join(grouped.drop("node"), copies), "classes")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "node")).alias("first")
+    named = rows.groupBy("label").agg(first, F.min(F.xxhash64(*copies)).alias("number"))
+    return rows.join(named, "label").select(
+        F.col("key").alias(key), F.coalesce("first.key", "number").alias("class_id"), (F.col("node") == F.col("first.node")).alias("is_first"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    )

@@ -10,6 +10,7 @@ about a million characters, so memory follows the longest text, not the batch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
                (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000)]
 CHUNK_CHARS = 1 << 20
+LONG_SPAN = 64
 CACHED_PIECES = 4_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -80,12 +82,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``values``; equal spans have equal hashes wherever they stand."""
+    """A 64-bit hash of each span of ``values``; equal spans have equal hashes wherever they stand.
+
+    Long spans get a digest of their bytes: for some regular ones of over 512 values the sum of powers is the
+    same whatever the base.
+    """
     up, down = POWERS.upto(len(values) + 1)
     sums = np.empty(len(values) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_SPAN):
+        span = values[starts[i] : ends[i]].astype(np.uint32)
+        hashes[i] = int.from_bytes(hashlib.blake2b(span.tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from candlewick.session import scratch_path
+from candlewick.session import remove_folder, scratch_path
+
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
@@ -14,4 +19,20 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(table.sparkSession, purpose)
     table.write.option("compression", "zstd").parquet(path)
+    if (passing := _PASSING.get()) is not None:
+        passing.append(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def stored_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the table that ``build`` returns, then remove the tables that were stored on the way to it."""
+    passing: list[str] = []
+    outer = _PASSING.set(passing)
+    try:
+        result = build()
+    finally:
+        _PASSING.reset(outer)
+    kept = stored(result, purpose)
+    for path in passing:
+        remove_folder(kept.sparkSession, path)
+    return kept

@@ -201,3 +201,13 @@ def test_all_text_operators_take_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for operator in (license_scan.scan_licenses, quality_rules.judge, fingerprints.compare_with_edits, near_duplicates.near_duplicate_classes):
         assert operator(none).count() == 0
+
+
+def test_documents_with_equal_ids_are_told_apart_and_links_counted(spark):
+    # Made-up texts: two unrelated documents share an id, one of them has a near copy.
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join(words[:99] + ["new"])
+    rows = [(1, " ".join(words)), (1, "something else"), (2, near), (None, near), (None, "alone")]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.n_links) for r in found) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+    assert sum(r.is_first for r in found) == 3 and sum(r.class_id == 1 for r in found) == 4

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from candlewick.llm import bpe, packing, pieces, token_counts, token_store
+from candlewick.llm import bpe, near_duplicates, packing, pieces, token_counts, token_store
 
 # Made-up texts for the tests: contractions, runs of blanks, scripts without blanks, long runs, a special token's name.
 TEXTS = [
@@ -119,3 +119,21 @@ def test_empty_tables_give_no_rows(spark, docs, workdir):
     assert token_counts.tokens_by_part(none, token_counts.lines("text")).count() == 0
     token_store.write_store(none, f"{workdir}/empty")
     assert token_store.read_store(spark, f"{workdir}/empty").count() == 0
+
+
+# Two made-up words of 1,024 letters, the second with a and b exchanged: sums of powers cannot tell them apart.
+REGULAR = ["".join("ab"[(i.bit_count() + swapped) % 2] for i in range(1024)) for swapped in (0, 1)]
+
+
+def test_regular_long_words_keep_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    docs = spark.createDataFrame(list(enumerate(REGULAR)), "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_file(pieces.tokenizer_path("byte_bpe_50k.json"))
+    expected = [x.ids for x in tokenizer.encode_batch(REGULAR, add_special_tokens=False)]
+    assert expected[0] != expected[1]
+    assert {r.doc_id: ids_of(r.ids) for r in bpe.encode_texts(docs).collect()} == dict(enumerate(expected))
+    assert {r.doc_id: ids_of(r.ids) for r in packing.pack(docs, width=4096).collect()} == {i: ids + [0] for i, ids in enumerate(expected)}
+    counts = token_counts.tokens_by_part(docs, token_counts.lines("text")).collect()
+    assert {r.doc_id: r.n_tokens for r in counts} == {i: len(ids) for i, ids in enumerate(expected)}
+    assert near_duplicates.near_duplicate_classes(docs).select("class_id").distinct().count() == 2

@@ -28,8 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the weighed quality rules keep."""
-    rows = numbered(docs)
-    return chosen(rows, judge(rows, key=ROW).where("kept"))
+    whole = docs.withColumn("whole_row", F.struct("*"))
+    return judge(whole, key="whole_row").where("kept").select("whole_row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -146,65 +146,62 @@ def initial_weights(arch: Architecture, seed: int) -> np.ndarray:
 
 
 def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
-    """Run LSTMs over ``x (directions, batch, steps, inputs)``, one per leading index.
+    """Run LSTMs over ``x (steps, directions, batch, inputs)``, one for each direction.
 
     The directions of a bidirectional layer advance together, so every step
-    is one batched matrix product for both.
+    is one batched matrix product for both. Steps come first, so that each is one block of memory.
     """
-    dirs, batch, steps, _ = x.shape
+    steps, dirs, batch, _ = x.shape
     u = U.shape[1]
     h = np.zeros((dirs, batch, u), W.dtype)
     c = np.zeros((dirs, batch, u), W.dtype)
-    xw = x @ W[:, None] + b[:, None, None, :]
-    hs = np.empty((dirs, batch, steps, u), W.dtype)
-    cs = np.empty((dirs, batch, steps, u), W.dtype)
-    gates = np.empty((dirs, batch, steps, 4 * u), W.dtype)
+    # Sigmoids are computed as tanh of half their argument; the cell candidate keeps the whole.
+    half = np.full(4 * u, 0.5, W.dtype)
+    half[2 * u : 3 * u] = 1
+    shift = 1 - half
+    shift[2 * u : 3 * u] = 0
+    gates = np.matmul(x, W * half)
+    gates += (b * half)[:, None]
+    hs, cs = np.empty((2, steps, dirs, batch, u), W.dtype)
+    UH = U * half
     for t in range(steps):
-        z = xw[:, :, t] + h @ U
-        a = _sigmoid(z)
-        a[..., 2 * u : 3 * u] = np.tanh(z[..., 2 * u : 3 * u])
+        a = gates[t]
+        a += h @ UH
+        np.tanh(a, out=a)
+        a *= half
+        a += shift
         c = a[..., u : 2 * u] * c + a[..., :u] * a[..., 2 * u : 3 * u]
         h = a[..., 3 * u :] * np.tanh(c)
-        gates[:, :, t] = a
-        cs[:, :, t] = c
-        hs[:, :, t] = h
+        cs[t], hs[t] = c, h
     return hs, (cs, gates)
 
 
 def _lstm_backward(x, W, U, cache, dhs, hs):
     """Gradients of the LSTMs of :func:`_lstm_forward` given ``dloss/dh`` at every step."""
     cs, gates = cache
-    dirs, batch, steps, inputs = x.shape
+    steps, dirs, batch, inputs = x.shape
     u = U.shape[1]
     i, f, g, o = (gates[..., k * u : (k + 1) * u] for k in range(4))
     tc = np.tanh(cs)
-    c_prev = np.concatenate([np.zeros((dirs, batch, 1, u), W.dtype), cs[:, :, :-1]], axis=2)
-    h_prev = np.concatenate([np.zeros((dirs, batch, 1, u), W.dtype), hs[:, :, :-1]], axis=2)
-    dc_from_h = o * (1.0 - tc * tc)
-    dz_o_from_h = tc * o * (1.0 - o)
-    dz_i_from_c = g * i * (1.0 - i)
-    dz_f_from_c = c_prev * f * (1.0 - f)
-    dz_g_from_c = i * (1.0 - g * g)
-    dz_all = np.empty((dirs, batch, steps, 4 * u))
-    dh_next = np.zeros((dirs, batch, u), W.dtype)
-    dc_next = np.zeros((dirs, batch, u), W.dtype)
-    UT = U.transpose(0, 2, 1)
+    first = np.zeros((1, dirs, batch, u), W.dtype)
+    c_prev, h_prev = np.concatenate([first, cs[:-1]]), np.concatenate([first, hs[:-1]])
+    dc_from_h = o * (1 - tc * tc)
+    # How the cell state depends on the first three gates' inputs, and the output on the last one's.
+    slopes = np.concatenate([g * i * (1 - i), c_prev * f * (1 - f), i * (1 - g * g), tc * o * (1 - o)], axis=-1)
+    dz_all = np.empty_like(gates)
+    dh_next, dc_next = np.zeros((2, dirs, batch, u), W.dtype)
+    UT = np.ascontiguousarray(U.transpose(0, 2, 1))
     for t in range(steps - 1, -1, -1):
-        dh = dhs[:, :, t] + dh_next
-        dc = dh * dc_from_h[:, :, t] + dc_next
-        dz = dz_all[:, :, t]
-        dz[..., :u] = dc * dz_i_from_c[:, :, t]
-        dz[..., u : 2 * u] = dc * dz_f_from_c[:, :, t]
-        dz[..., 2 * u : 3 * u] = dc * dz_g_from_c[:, :, t]
-        dz[..., 3 * u :] = dh * dz_o_from_h[:, :, t]
-        dc_next = dc * f[:, :, t]
+        dh = dhs[t] + dh_next
+        dc = dh * dc_from_h[t] + dc_next
+        dz = np.multiply(slopes[t], np.concatenate([dc, dc, dc, dh], axis=-1), out=dz_all[t])
+        dc_next = dc * f[t]
         dh_next = dz @ UT
-    flat_dz = dz_all.reshape(dirs, -1, 4 * u)
-    dW = x.reshape(dirs, -1, inputs).transpose(0, 2, 1) @ flat_dz
-    dU = h_prev.reshape(dirs, -1, u).transpose(0, 2, 1) @ flat_dz
-    db = flat_dz.sum(axis=1)
-    dx = dz_all @ W.transpose(0, 2, 1)[:, None]
-    return dx, dW, dU, db
+    flat = lambda values: values.transpose(1, 0, 2, 3).reshape(dirs, steps * batch, -1)
+    flat_dz = flat(dz_all)
+    dW = flat(x).transpose(0, 2, 1) @ flat_dz
+    dU = flat(h_prev).transpose(0, 2, 1) @ flat_dz
+    return np.matmul(dz_all, W.transpose(0, 2, 1)), dW, dU, flat_dz.sum(axis=1)
 
 
 class Network:
@@ -224,25 +221,25 @@ class Network:
         """Predictions ``(batch,)`` and what backpropagation needs."""
         p = self.p
         caches = []
-        h = x
+        h = x.transpose(1, 0, 2)  # steps first
         dirs = self._directions()
         for layer in range(len(self.arch.units)):
-            seqs = np.stack([h if d == "f" else h[:, ::-1] for d in dirs])
+            seqs = np.stack([h if d == "f" else h[::-1] for d in dirs], axis=1)
             W = np.stack([p[f"l{layer}{d}_W"] for d in dirs])
             U = np.stack([p[f"l{layer}{d}_U"] for d in dirs])
             b = np.stack([p[f"l{layer}{d}_b"] for d in dirs])
             hs, cache = _lstm_forward(seqs, W, U, b)
             caches.append((h, seqs, (W, U), cache, hs))
-            outs = [hs[k] if d == "f" else hs[k][:, ::-1] for k, d in enumerate(dirs)]
+            outs = [hs[:, k] if d == "f" else hs[::-1, k] for k, d in enumerate(dirs)]
             h = np.concatenate(outs, axis=2) if len(outs) > 1 else outs[0]
         if self.arch.kind == STACKED:
-            feat = h[:, -1]
+            feat = h[-1]
             head = {"seq": h, "feat": feat}
             out = feat @ p["out_W"] + p["out_b"]
         else:
-            mean = h.mean(axis=1)
-            arg = h.argmax(axis=1)
-            mx = np.take_along_axis(h, arg[:, None, :], axis=1)[:, 0]
+            mean = h.mean(axis=0)
+            arg = h.argmax(axis=0)[None]
+            mx = np.take_along_axis(h, arg, axis=0)[0]
             pooled = np.concatenate([mean, mx], axis=1)
             pre = pooled @ p["d0_W"] + p["d0_b"]
             dense = np.maximum(pre, 0.0)
@@ -259,14 +256,14 @@ class Network:
         """Gradient of the loss with respect to the flat weights, given ``dloss/dpred``."""
         p = self.p
         caches, head = state
-        grads = {name: np.zeros(shape) for name, shape in self.arch.shapes()}
+        grads = {}
         dout = dpred[:, None]
         seq = head["seq"]
         if self.arch.kind == STACKED:
             grads["out_W"] = head["feat"].T @ dout
             grads["out_b"] = dout.sum(axis=0)
             dseq = np.zeros_like(seq)
-            dseq[:, -1] = dout @ p["out_W"].T
+            dseq[-1] = dout @ p["out_W"].T
         else:
             grads["out_W"] = head["dense"].T @ dout
             grads["out_b"] = dout.sum(axis=0)
@@ -277,31 +274,18 @@ class Network:
             dpooled = dpre @ p["d0_W"].T
             width = seq.shape[2]
             dmean, dmax = dpooled[:, :width], dpooled[:, width:]
-            dseq = np.repeat(dmean[:, None, :] / seq.shape[1], seq.shape[1], axis=1)
-            np.put_along_axis(
-                dseq,
-                head["arg"][:, None, :],
-                np.take_along_axis(dseq, head["arg"][:, None, :], axis=1) + dmax[:, None, :],
-                axis=1,
-            )
+            dseq = np.repeat(dmean[None] / len(seq), len(seq), axis=0)
+            np.put_along_axis(dseq, head["arg"], np.take_along_axis(dseq, head["arg"], axis=0) + dmax[None], axis=0)
         dirs = self._directions()
         for layer in reversed(range(len(self.arch.units))):
             layer_in, seqs, (W, U), cache, hs = caches[layer]
             u = self.arch.units[layer]
-            parts = np.stack(
-                [
-                    dseq[:, :, k * u : (k + 1) * u] if d == "f" else dseq[:, :, k * u : (k + 1) * u][:, ::-1]
-                    for k, d in enumerate(dirs)
-                ]
-            )
+            parts = [dseq[..., k * u : (k + 1) * u] for k in range(len(dirs))]
+            parts = np.stack([part if d == "f" else part[::-1] for part, d in zip(parts, dirs)], axis=1)
             dx, dW, dU, db = _lstm_backward(seqs, W, U, cache, parts, hs)
-            dinput = np.zeros_like(layer_in)
             for k, d in enumerate(dirs):
-                grads[f"l{layer}{d}_W"] = dW[k]
-                grads[f"l{layer}{d}_U"] = dU[k]
-                grads[f"l{layer}{d}_b"] = db[k]
-                dinput += dx[k] if d == "f" else dx[k][:, ::-1]
-            dseq = dinput
+                grads[f"l{layer}{d}_W"], grads[f"l{layer}{d}_U"], grads[f"l{layer}{d}_b"] = dW[k], dU[k], db[k]
+            dseq = sum(dx[:, k] if d == "f" else dx[::-1, k] for k, d in enumerate(dirs))
         return pack(self.arch, grads)
 
 
@@ -320,71 +304,31 @@ def metrics(y: np.ndarray, pred: np.ndarray) -> tuple[float, float, float]:
 class Adam:
     """Adam with bias correction; moments may be carried between training calls."""
 
-    def __init__(self, size: int, lr: float = LEARNING_RATE):
+    def __init__(self, size: int, lr: float = LEARNING_RATE, dtype: type = np.float64):
         self.lr = lr
-        self.m = np.zeros(size)
-        self.v = np.zeros(size)
+        self.m, self.v = np.zeros((2, size), dtype)
         self.t = 0
 
     def step(self, weights: np.ndarray, grad: np.ndarray) -> np.ndarray:
         self.t += 1
         self.m = BETA_1 * self.m + (1 - BETA_1) * grad
         self.v = BETA_2 * self.v + (1 - BETA_2) * grad * grad
-        m_hat = self.m / (1 - BETA_1**self.t)
-        v_hat = self.v / (1 - BETA_2**self.t)
-        return weights - self.lr * m_hat / (np.sqrt(v_hat) + EPSILON)
-
-
-def fit(
-    arch: Architecture,
-    weights: np.ndarray,
-    x: np.ndarray,
-    y: np.ndarray,
-    epochs: int,
-    batch_size: int,
-    seed: int,
-    x_val: np.ndarray | None = None,
-    y_val: np.ndarray | None = None,
-    keep_best: str | None = "mape",
-) -> tuple[np.ndarray, list[dict]]:
-    """Mini-batch Adam on MSE with a fresh optimiser.
-
-    Samples are shuffled every epoch from ``seed``. Each epoch logs the
-    running training MSE, MAE and MAPE over its batches and, given validation
-    data, the validation metrics after the epoch. With ``keep_best`` the
-    weights of the epoch with the lowest value of that training metric are
-    returned (ties go to the earlier epoch); otherwise the last epoch's.
-    """
-    limit_blas_threads()
-    rng = np.random.default_rng(seed)
-    opt = Adam(arch.size())
-    w = np.array(weights, dtype=np.float64)
-    log: list[dict] = []
-    best_w, best_value = w.copy(), np.inf
-    n = len(x)
-    for epoch in range(1, epochs + 1):
-        order = rng.permutation(n)
-        sums = np.zeros(3)
-        for start in range(0, n, batch_size):
-            idx = order[start : start + batch_size]
-            net = Network(arch, w)
-            pred, state = net.forward(x[idx])
-            e = pred - y[idx]
-            mse, mae, mape = metrics(y[idx], pred)
-            sums += np.array([mse, mae, mape]) * len(idx)
-            w = opt.step(w, net.backward(state, 2.0 * e / len(idx)))
-        entry = {"epoch": epoch, "loss": sums[0] / max(n, 1), "mae": sums[1] / max(n, 1), "mape": sums[2] / max(n, 1)}
-        if x_val is not None and len(x_val):
-            vm = metrics(y_val, Network(arch, w).predict(x_val))
-            entry.update({"val_loss": vm[0], "val_mae": vm[1], "val_mape": vm[2]})
-        else:
-            entry.update({"val_loss": None, "val_mae": None, "val_mape": None})
-        log.append(entry)
-        if keep_best is not None and np.isfinite(entry[keep_best]) and entry[keep_best] < best_value:
-            best_value, best_w = entry[keep_best], w.copy()
-    if keep_best is None or not np.isfinite(best_value):
-        return w, log
-    return best_w, log
+        scale = self.lr / (1 - BETA_1**self.t)
+        return weights - scale * self.m / (np.sqrt(self.v / (1 - BETA_2**self.t)) + EPSILON)
+
+
+def fit_epoch(
+    arch: Architecture, weights: np.ndarray, optimiser: Adam, x: np.ndarray, y: np.ndarray, order: np.ndarray, batch_size: int
+) -> tuple[np.ndarray, tuple[float, float, float]]:
+    """One epoch of mini-batch Adam on MSE over the samples ``order``; the new weights and the running metrics."""
+    sums = np.zeros(3)
+    for start in range(0, len(order), batch_size):
+        rows = order[start : start + batch_size]
+        net = Network(arch, weights)
+        pred, state = net.forward(x[rows])
+        sums += np.array(metrics(y[rows], pred)) * len(rows)
+        weights = optimiser.step(weights, net.backward(state, (2 / len(rows)) * (pred - y[rows])))
+    return weights, tuple(sums / len(order))
 
 
 def windows(values: np.ndarray, time_step: int) -> np.ndarray:
@@ -393,4 +337,4 @@ def windows(values: np.ndarray, time_step: int) -> np.ndarray:
     if n <= 0:
         return np.zeros((0, time_step, values.shape[1]))
     view = np.lib.stride_tricks.sliding_window_view(values, time_step, axis=0)
-    return np.ascontiguousarray(view[:n].transpose(0, 2, 1))
+    return view[:n].transpose(0, 2, 1)

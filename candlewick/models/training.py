@@ -1,45 +1,55 @@
 """Training and applying next-close networks as Spark jobs.
 
-Training data never passes through the driver. The samples of every symbol, however few or many, are
-dealt by a hash of their time into the same number of shards, which are fitted side by side. Training runs
-in rounds of one epoch (Zinkevich et al., 2010; McMahan et al., 2017):
-
-1. every ``(symbol, shard)`` group is cogrouped with its symbol's current weights and Adam moments and
-   fitted for one epoch with mini-batch Adam in single precision;
-2. the results are averaged per symbol, weighted by sample count, and, unless the last epoch is
-   wanted, the average with the best monitored training metric is kept;
-3. the new state is written below the checkpoint root and read back, which cuts the lineage and
-   survives the loss of an executor.
+Bars travel, not windows: a symbol's scaled bars reach a task once, which cuts the look-back windows as views of them.
+After de-duplication a symbol has one bar an hour at most, so its bars fit in a task however often they were sent.
+
+A symbol's training samples are dealt into shards of bounded size. Shards are fitted side by side for some epochs
+with mini-batch Adam in single precision, then averaged, weighted by sample count (McMahan et al., 2017). A symbol with one
+shard is trained exactly as on one machine. After each round the state is written below the checkpoint root and read
+back, which cuts the lineage and survives the loss of an executor.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.parsing import MEASURES
 from candlewick.models import network as nn
 from candlewick.session import scratch_path, ship_package
 
+TRAIN, VALIDATION = "train", "validation"
+LOG = "epoch:int,loss:double,mae:double,mape:double,val_loss:double,val_mae:double,val_mape:double"
+SHARD_SCHEMA = (
+    "symbol string, shard int, n_train bigint, n_validation bigint, bars array<float>, labels array<float>, "
+    "train array<int>, validation array<int>"
+)
 STATE_SCHEMA = (
-    "symbol string, epoch int, weights array<double>, m array<double>, v array<double>, t int, "
-    "best_weights array<double>, best_metric double, best_epoch int, n_train bigint, "
-    "history array<struct<epoch:int,loss:double,mae:double,mape:double>>"
+    "symbol string, epoch int, weights array<float>, m array<float>, v array<float>, t int, "
+    f"best_weights array<float>, best_metric double, best_epoch int, history array<struct<{LOG}>>"
 )
-SHARD_SCHEMA = (
-    "symbol string, epoch int, n bigint, weights array<double>, m array<double>, v array<double>, t int, "
+FITTED_SCHEMA = (
+    "symbol string, epoch int, n bigint, weights array<float>, m array<float>, v array<float>, t int, "
     "loss double, mae double, mape double"
 )
+FORECAST_SCHEMA = (
+    "symbol string, model_name string, version int, datetime timestamp, scaled_close double, predicted_close double, "
+    "close double, previous_close double"
+)
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """What to train: architecture, window, features and the optimisation schedule."""
+    """What to train: architecture, window, features and the optimisation schedule.
+
+    ``reach_back`` lets the first windows of a split use the bars before it; otherwise no window crosses a split's start.
+    """
 
     kind: str
     features: tuple[str, ...]
@@ -47,9 +57,11 @@ class TrainingPlan:
     epochs: int = 30
     batch_size: int = 30
     seed: int = 0
-    shards: int = 4
     monitor: str = "mape"
     keep_best: bool = True
+    reach_back: bool = False
+    shard_samples: int = 512
+    epochs_a_round: int = 8
 
     def arch(self) -> nn.Architecture:
         return nn.architecture(self.kind, len(self.features))
@@ -59,234 +71,174 @@ def symbol_seed(seed: int, symbol: str) -> int:
     return (seed * 1_000_003 + zlib.crc32(symbol.encode("utf-8"))) % (2**32)
 
 
-def stack_windows(x: pd.Series, n_features: int, time_step: int) -> np.ndarray:
-    if len(x) == 0:
-        return np.zeros((0, time_step, n_features))
-    return np.stack([np.stack(list(w)) for w in x]).astype(np.float64)
+def _names(schema: str) -> list[str]:
+    """Column names of a schema without nested fields of its own."""
+    return [part.split()[0] for part in schema.split(", ")]
+
+
+def deal_shards(bars: DataFrame, plan: TrainingPlan) -> DataFrame:
+    """One row for each shard: its symbol's bars, and where its training and validation samples stand in them."""
 
+    def deal(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("datetime")
+        symbol, split = pdf["symbol"].iloc[0], pdf["split"].to_numpy()
+        before = np.arange(len(pdf)) if plan.reach_back else pdf.groupby("split").cumcount().to_numpy()
+        train, validation = (np.flatnonzero((before >= plan.time_step) & (split == name)) for name in (TRAIN, VALIDATION))
+        values = pdf[[f"x_{f}" for f in plan.features]].to_numpy(np.float32).ravel()
+        labels = pdf["label"].to_numpy(np.float32)
+        mixed = np.random.default_rng(symbol_seed(plan.seed, symbol)).permutation(train)
+        parts = np.array_split(mixed, -(-len(train) // plan.shard_samples)) if len(train) else []
+        rows = [(symbol, k, len(train), len(validation), values, labels, part, validation if k == 0 else []) for k, part in enumerate(parts)]
+        return pd.DataFrame(rows, columns=_names(SHARD_SCHEMA))
 
-def shard_samples(samples: DataFrame, plan: TrainingPlan) -> DataFrame:
-    """Training samples with a shard number."""
-    shard = F.pmod(F.xxhash64("symbol", "datetime", F.lit(plan.seed)), F.lit(plan.shards)).cast("int")
-    return samples.select("symbol", "datetime", "x", "label", shard.alias("shard"))
+    columns = [F.col(f).cast("double").alias(f"x_{f}") for f in plan.features]
+    return bars.select("symbol", "datetime", "split", "label", *columns).groupBy("symbol").applyInPandas(deal, SHARD_SCHEMA)
 
 
-def _initial_state(samples: DataFrame, plan: TrainingPlan) -> DataFrame:
+def sample_windows(row, plan: TrainingPlan) -> np.ndarray:
+    """A view of all windows of a shard's bars; the window of bar ``i`` is at ``i - time_step``."""
+    return nn.windows(np.asarray(row.bars, np.float32).reshape(-1, len(plan.features)), plan.time_step)
+
+
+def _fit_shards(plan: TrainingPlan, epochs: int):
     arch = plan.arch()
 
-    def init(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbol = pdf["symbol"].iloc[0]
-        w = nn.initial_weights(arch, symbol_seed(plan.seed, symbol))
-        zeros = np.zeros_like(w)
-        return pd.DataFrame(
-            {
-                "symbol": [symbol],
-                "epoch": [0],
-                "weights": [w],
-                "m": [zeros],
-                "v": [zeros],
-                "t": [0],
-                "best_weights": [w],
-                "best_metric": [np.inf],
-                "best_epoch": [0],
-                "n_train": [int(pdf["n"].iloc[0])],
-                "history": [[]],
-            }
-        )
-
-    counts = samples.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("symbol").applyInPandas(init, STATE_SCHEMA)
-
-
-def _local_fit(plan: TrainingPlan):
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nn.limit_blas_threads()
+        for frame in frames:
+            for row in frame.itertuples():
+                places, labels, windows = np.asarray(row.train), np.asarray(row.labels, np.float32), sample_windows(row, plan)
+                x, y = np.ascontiguousarray(windows[places - plan.time_step]), labels[places]
+                optimiser = nn.Adam(arch.size(), dtype=np.float32)
+                optimiser.m, optimiser.v, optimiser.t = np.asarray(row.m, np.float32), np.asarray(row.v, np.float32), row.t
+                weights, out = np.asarray(row.weights, np.float32), []
+                for epoch in range(row.epoch + 1, row.epoch + epochs + 1):
+                    order = np.random.default_rng([symbol_seed(plan.seed, row.symbol), row.shard, epoch]).permutation(len(x))
+                    weights, sums = nn.fit_epoch(arch, weights, optimiser, x, y, order, plan.batch_size)
+                    last = (optimiser.m, optimiser.v) if epoch == row.epoch + epochs else (None, None)
+                    out.append((row.symbol, epoch, len(x), weights, *last, optimiser.t, *sums))
+                yield pd.DataFrame(out, columns=_names(FITTED_SCHEMA))
+
+    return fit
+
+
+def _average(plan: TrainingPlan):
     arch = plan.arch()
 
-    def fit_shard(samples: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    def average(fitted: pd.DataFrame, context: pd.DataFrame) -> pd.DataFrame:
         nn.limit_blas_threads()
-        if samples.empty or state.empty:
-            return pd.DataFrame(columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
-        s = state.iloc[0]
-        symbol, shard, epoch = samples["symbol"].iloc[0], int(samples["shard"].iloc[0]), int(s["epoch"]) + 1
-        samples = samples.sort_values("datetime")
-        x = stack_windows(samples["x"], len(plan.features), plan.time_step).astype(np.float32)
-        y = samples["label"].to_numpy(dtype=np.float32)
-        opt = nn.Adam(arch.size())
-        opt.m, opt.v, opt.t = np.array(s["m"], np.float32), np.array(s["v"], np.float32), int(s["t"])
-        w = np.array(s["weights"], dtype=np.float32)
-        order = np.random.default_rng(symbol_seed(plan.seed, symbol) + 7919 * shard + epoch - 1).permutation(len(x))
-        sums = np.zeros(3)
-        for start in range(0, len(x), plan.batch_size):
-            idx = order[start : start + plan.batch_size]
-            net = nn.Network(arch, w)
-            pred, cache = net.forward(x[idx])
-            sums += np.array(nn.metrics(y[idx], pred)) * len(idx)
-            w = opt.step(w, net.backward(cache, (2.0 / len(idx)) * (pred - y[idx]))).astype(np.float32)
-        loss, mae, mape = sums / len(x)
-        row = (symbol, epoch, len(x), w, opt.m, opt.v, opt.t, loss, mae, mape)
-        return pd.DataFrame([row], columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
-
-    return fit_shard
-
-
-def _merge_shards(plan: TrainingPlan):
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = pdf["n"].to_numpy(dtype=np.float64)
-        share = n / n.sum()
-        average = lambda column: sum(part * np.asarray(values) for part, values in zip(share, pdf[column]))
-        prev, weights = pdf.iloc[0], average("weights")
-        entry = {"epoch": int(prev["epoch"]), **{k: float(average(k)) for k in ("loss", "mae", "mape")}}
-        best = (prev["prev_best_weights"], prev["prev_best_metric"], prev["prev_best_epoch"])
-        value = entry[plan.monitor]
-        if not plan.keep_best or (np.isfinite(value) and value < best[1]):
-            best = (weights, value, entry["epoch"])
-        return pd.DataFrame(
-            {
-                "symbol": [prev["symbol"]],
-                "epoch": [entry["epoch"]],
-                "weights": [weights],
-                "m": [average("m")],
-                "v": [average("v")],
-                "t": [int(pdf["t"].max())],
-                "best_weights": [np.asarray(best[0])],
-                "best_metric": [float(best[1])],
-                "best_epoch": [int(best[2])],
-                "n_train": [int(n.sum())],
-                "history": [[*prev["prev_history"], entry]],
-            }
-        )
-
-    return merge
-
-
-def training_round(sharded: DataFrame, state: DataFrame, plan: TrainingPlan) -> DataFrame:
-    """One epoch: fit every shard from its symbol's state, then average per symbol."""
-    shards = sharded.select(
-        F.col("symbol").alias("_symbol"), F.col("shard").alias("_shard")
-    ).distinct()
-    state_per_shard = state.join(shards, state["symbol"] == shards["_symbol"]).select(
-        *[F.col(c) for c in state.columns if c != "symbol"],
-        F.col("_symbol").alias("symbol"),
-        F.col("_shard").alias("shard"),
-    )
-    fitted = (
-        sharded.groupBy("symbol", "shard")
-        .cogroup(state_per_shard.groupBy("symbol", "shard"))
-        .applyInPandas(_local_fit(plan), SHARD_SCHEMA)
-    )
-    carried = state.select(
-        "symbol",
-        F.col("best_weights").alias("prev_best_weights"),
-        F.col("best_metric").alias("prev_best_metric"),
-        F.col("best_epoch").alias("prev_best_epoch"),
-        F.col("history").alias("prev_history"),
-    )
-    return (
-        fitted.join(carried, "symbol")
-        .groupBy("symbol")
-        .applyInPandas(_merge_shards(plan), STATE_SCHEMA)
-    )
-
-
-def _materialise(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_path(spark, purpose)
+        state = context.iloc[0]
+        places, labels = np.asarray(state["validation"], int), np.asarray(state["labels"], np.float32)
+        windows = sample_windows(state, plan)
+        best, history = (state["best_weights"], state["best_metric"], state["best_epoch"]), list(state["history"])
+        for epoch, part in fitted.groupby("epoch"):
+            share = part["n"].to_numpy(float) / part["n"].sum()
+            mean = lambda column: sum(s * np.asarray(values) for s, values in zip(share, part[column]))
+            weights = mean("weights").astype(np.float32)
+            entry = {"epoch": int(epoch), **{name: float(mean(name)) for name in ("loss", "mae", "mape")}}
+            found = nn.metrics(labels[places], nn.Network(arch, weights).predict(windows[places - plan.time_step])) if len(places) else (None,) * 3
+            history.append(entry | dict(zip(("val_loss", "val_mae", "val_mape"), found)))
+            value = entry[plan.monitor]
+            if not plan.keep_best or (np.isfinite(value) and value < best[1]):
+                best = weights, value, entry["epoch"]
+        row = (state["symbol"], int(epoch), weights, mean("m"), mean("v"), int(part["t"].max()), *best, history)
+        return pd.DataFrame([row], columns=_names(STATE_SCHEMA.rsplit(", history", 1)[0]) + ["history"])
+
+    return average
+
+
+def _materialise(df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def train(
-    spark: SparkSession,
-    samples: DataFrame,
-    plan: TrainingPlan,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Train one network per symbol on ``samples`` (``symbol, datetime, x, label``).
+def _start(shards: DataFrame, plan: TrainingPlan, initial: DataFrame | None) -> DataFrame:
+    """The state before the first epoch: given weights, else seeded ones; a fresh optimiser."""
+    arch = plan.arch()
 
-    ``initial`` optionally holds ``symbol, weights`` to start from (a warm
-    start with a fresh optimiser). Returns the final state per symbol, with
-    ``best_weights`` being the weights of the epoch with the lowest monitored
-    training metric, or of the last epoch if the plan does not keep the best, and ``history`` the per-epoch training metrics.
-    """
-    ship_package(spark)
-    sharded = _materialise(spark, shard_samples(samples, plan), "training-shards")
-    state = _initial_state(sharded, plan)
-    if initial is not None:
-        warm = initial.select("symbol", F.col("weights").alias("_w"))
-        state = state.join(warm, "symbol", "left").select(
-            "symbol",
-            "epoch",
-            F.coalesce("_w", "weights").alias("weights"),
-            "m",
-            "v",
-            "t",
-            F.coalesce("_w", "best_weights").alias("best_weights"),
-            "best_metric",
-            "best_epoch",
-            "n_train",
-            "history",
-        )
-    state = _materialise(spark, state, "training-state")
-    for _ in range(plan.epochs):
-        state = _materialise(spark, training_round(sharded, state, plan), "training-state")
-    return state
-
-
-def train_many(spark: SparkSession, jobs: Sequence[tuple[DataFrame, TrainingPlan, DataFrame | None]]) -> list[DataFrame]:
-    """Run several independent trainings at once, one driver thread each.
-
-    Models of different shapes train in separate jobs; submitting them from
-    parallel threads lets Spark schedule their tasks side by side instead of
-    leaving cores idle while one group finishes.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+    def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        zeros = np.zeros(arch.size(), np.float32)
+        for frame in frames:
+            given = (row.given if row.given is not None else nn.initial_weights(arch, symbol_seed(plan.seed, row.symbol)) for row in frame.itertuples())
+            rows = [(symbol, 0, w, zeros, zeros, 0, w, np.inf, 0, []) for symbol, w in zip(frame["symbol"], given)]
+            yield pd.DataFrame(rows, columns=_names(STATE_SCHEMA.rsplit(", history", 1)[0]) + ["history"])
 
-    if len(jobs) <= 1:
-        return [train(spark, *job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return list(pool.map(lambda job: train(spark, *job), jobs))
+    symbols = shards.where("shard = 0").select("symbol")
+    if initial is None:
+        given = symbols.withColumn("given", F.lit(None).cast("array<float>"))
+    else:
+        given = symbols.join(initial.select("symbol", F.col("weights").cast("array<float>").alias("given")), "symbol", "left")
+    return given.mapInPandas(start, STATE_SCHEMA)
 
 
-def score(samples: DataFrame, models: DataFrame, time_step: int, n_features: int) -> DataFrame:
-    """One prediction per sample window and model of its symbol, in scaled units.
+def train(bars: DataFrame, plan: TrainingPlan, initial: DataFrame | None = None) -> DataFrame:
+    """Train one network per symbol on its scaled bars.
 
-    ``samples`` has ``symbol, datetime, x``; ``models`` has ``symbol,
-    model_name, version, architecture, weights``. Samples and models meet in a
-    cogroup by symbol, so weights travel once per symbol and task.
-    """
+    ``bars`` has ``symbol, datetime, split``, the plan's features and ``label``, all scaled; bars whose split is neither
+    ``train`` nor ``validation`` only serve as context of later ones. ``initial`` may hold ``symbol, weights`` to start from, with a fresh
+    optimiser. Symbols without a training sample give no row; without any, the result is empty.
 
-    ship_package(samples.sparkSession)
+    Columns: ``symbol``; ``weights``, those of the epoch with the lowest monitored training metric (the first of equal ones), or of the last epoch
+    if the plan does not keep the best; ``best_epoch``; ``n_train`` and ``n_validation``; ``history``, an entry for each epoch with running
+    training metrics and the metrics on validation samples after it, which never influence the weights.
+    """
+    ship_package(bars.sparkSession)
+    shards = _materialise(deal_shards(bars, plan), "training-shards")
+    count, most = shards.agg(F.count("*"), F.max("shard")).first()
+    state = _materialise(_start(shards, plan, initial), "training-state")
+    # Without anything to average, all epochs are one round.
+    left = plan.epochs if count else 0
+    while left:
+        epochs = min(left, plan.epochs_a_round) if most else left
+        tasks = shards.join(state.select("symbol", "epoch", "weights", "m", "v", "t"), "symbol").repartition(min(count, 10_000))
+        fitted = tasks.mapInPandas(_fit_shards(plan, epochs), FITTED_SCHEMA)
+        context = state.join(shards.where("shard = 0").select("symbol", "bars", "labels", "validation"), "symbol")
+        averaged = fitted.groupBy("symbol").cogroup(context.groupBy("symbol")).applyInPandas(_average(plan), STATE_SCHEMA)
+        state, left = _materialise(averaged, "training-state"), left - epochs
+    sizes = shards.where("shard = 0").select("symbol", "n_train", "n_validation")
+    return state.join(sizes, "symbol").select("symbol", F.col("best_weights").alias("weights"), "best_epoch", "n_train", "n_validation", "history")
+
+
+def forecasts(bars: DataFrame, models: DataFrame, next_hour: bool = False, windows: bool = True) -> DataFrame:
+    """Forecasts of closes by every model of a bar's symbol, each from the ``time_step`` bars just before.
+
+    ``bars`` has ``symbol, datetime`` and the five measures; ``models`` has ``symbol, model_name, version, architecture, time_step,
+    features, feature_min, feature_max, weights``, and may have ``after``, the time up to which bars are only context. With ``windows``
+    every later bar with a full window is forecast; with ``next_hour`` so is the hour after the newest bar, whose ``close``
+    is null. ``previous_close`` is the close of the window's last bar. Bars are shuffled once, by symbol.
+    """
+    ship_package(bars.sparkSession)
 
-    def predict(xs: pd.DataFrame, ms: pd.DataFrame) -> pd.DataFrame:
+    def forecast(series: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         nn.limit_blas_threads()
-        if xs.empty or ms.empty:
-            return pd.DataFrame(columns=["symbol", "model_name", "version", "datetime", "prediction"])
-        xs = xs.sort_values("datetime")
-        x = stack_windows(xs["x"], n_features, time_step)
-        out = []
-        for _, m in ms.iterrows():
-            arch = nn.architecture(m["architecture"], x.shape[2])
-            pred = nn.Network(arch, np.asarray(m["weights"])).predict(x)
-            out.append(
-                pd.DataFrame(
-                    {
-                        "symbol": xs["symbol"].to_numpy(),
-                        "model_name": m["model_name"],
-                        "version": m["version"],
-                        "datetime": xs["datetime"].to_numpy(),
-                        "prediction": pred,
-                    }
-                )
-            )
-        return pd.concat(out, ignore_index=True)
-
-    return (
-        samples.groupBy("symbol")
-        .cogroup(models.groupBy("symbol"))
-        .applyInPandas(
-            predict, "symbol string, model_name string, version int, datetime timestamp, prediction double"
-        )
-    )
-
-
-def epoch_log(trained: DataFrame, keys: Sequence[str] = ("symbol", "model_name", "version")) -> DataFrame:
-    """Per-epoch training metrics of trained models, one row per epoch."""
-    return trained.select(*keys, F.inline("history"))
+        out = [pd.DataFrame(columns=_names(FORECAST_SCHEMA))]
+        if len(series) and len(own):
+            series = series.sort_values("datetime")
+            times, close = series["datetime"].to_numpy("datetime64[us]"), series["close"].to_numpy()
+            times = np.append(times, times[-1] + np.timedelta64(1, "h"))
+            for model in own.itertuples():
+                step, low, high = model.time_step, np.asarray(model.feature_min), np.asarray(model.feature_max)
+                values = series[list(model.features)].to_numpy(float)
+                constant = high == low
+                scaled = np.where(constant, 0.5, (values - low) / np.where(constant, 1, high - low))
+                # The hour after the newest bar is a place like the others.
+                views = nn.windows(np.concatenate([scaled, scaled[-1:]]), step)
+                places = np.arange(step, len(series) + 1)
+                wanted = np.where(places == len(series), next_hour, windows & (times[step:] > np.datetime64(model.after) if model.after is not pd.NaT else True))
+                places = places[wanted]
+                found = nn.Network(nn.architecture(model.architecture, values.shape[1]), np.asarray(model.weights, float)).predict(views[places - step])
+                at = list(model.features).index("close")
+                columns = {
+                    "symbol": model.symbol, "model_name": model.model_name, "version": model.version, "datetime": times[places], "scaled_close": found,
+                    "predicted_close": low[at] + found * (high[at] - low[at]), "close": np.append(close, np.nan)[places], "previous_close": close[places - 1],
+                }
+                out.append(pd.DataFrame(columns))
+        return pd.concat(out[1:] or out, ignore_index=True)
+
+    after = F.col("after").cast("timestamp") if "after" in models.columns else F.lit(None).cast("timestamp")
+    fields = ["symbol", "model_name", "version", "architecture", "time_step", "features", "feature_min", "feature_max", "weights"]
+    own = models.where(F.array_contains("features", "close")).select(*fields, after.alias("after"))
+    series = bars.select("symbol", "datetime", *MEASURES)
+    found = series.groupBy("symbol").cogroup(own.groupBy("symbol")).applyInPandas(forecast, FORECAST_SCHEMA)
+    return found.withColumn("close", F.nanvl("close", F.lit(None).cast("double")))

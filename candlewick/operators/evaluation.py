@@ -33,15 +33,15 @@ def forecasts(predictions: DataFrame) -> DataFrame:
 
 
 def scored(predictions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Forecasts with the actual close of their hour: ``e = close - predicted_close``."""
-    actual = bars.where(is_finite("close")).select("symbol", "datetime", "close")
+    """Forecasts with the close of their hour's bar: ``e = close - predicted_close``."""
+    actual = bars.select("symbol", "datetime", "close")
     joined = forecasts(predictions).join(actual, ["symbol", "datetime"])
     return joined.withColumn("e", F.col("close") - F.col("predicted_close"))
 
 
 def forecast_errors(predictions: DataFrame, bars: DataFrame) -> DataFrame:
     """n, MSE, MAE and MAPE per symbol, model name and version, in price units."""
-    s = scored(predictions, bars)
+    s = scored(predictions, bars.where(is_finite("close")))
     return s.groupBy(*MODEL_KEYS).agg(*error_metrics(F.col("close"), F.col("predicted_close")))
 
 
@@ -53,7 +53,7 @@ def error_quantiles(
     ``percentile_approx`` keeps a bounded sketch per group; with ``accuracy``
     A the rank error is at most n / A, so 10,000 stays within 1% of n.
     """
-    s = scored(predictions, bars)
+    s = scored(predictions, bars.where(is_finite("close")))
     q = F.percentile_approx(F.abs(F.col("e")), [0.5, 0.9], accuracy)
     agg = s.groupBy(*MODEL_KEYS).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(
@@ -156,8 +156,8 @@ def candidate_and_incumbent(models: DataFrame) -> DataFrame:
 def promotion(models: DataFrame, predictions: DataFrame, bars: DataFrame) -> DataFrame:
     """Whether each newest trained version replaces the one before, by strictly lower MSE.
 
-    Both versions are compared only on hours that have a clean bar and a
-    forecast from each. Forecasts are scored once and tagged with their role;
+    Both versions are compared only on hours that have a clean bar, whatever its close, and a
+    forecast from each; an infinite close makes both errors infinite. Forecasts are scored once and tagged with their role;
     one aggregate per hour finds the common hours and one per model sums the
     squared errors over them.
     """

@@ -146,3 +146,17 @@ def absent_predictions(predictions: DataFrame, stored: DataFrame) -> DataFrame:
         term = predictions[c].eqNullSafe(stored[c])
         cond = term if cond is None else cond & term
     return predictions.join(stored.select(*PREDICTION_FIELDS), cond, "left_anti")
+
+
+def as_predictions(made: DataFrame) -> DataFrame:
+    """Forecasts as rows of the prediction """
+    return made.select(
+        "symbol", date_text(F.col("datetime")).alias("date"), time_text(F.col("datetime")).alias("time"), "predicted_close", "model_name", "version"
+    )
+
+
+def missing_forecasts(made: DataFrame, stored: DataFrame) -> DataFrame:
+    """Forecasts for which the store has no finite one of the same hour, model and version."""
+    key = ["symbol", "date", "time", "model_name", "version"]
+    finite = F.col("predicted_close").isNotNull() & ~F.isnan("predicted_close") & (F.abs("predicted_close") < float("inf"))
+    return as_predictions(made).join(stored.where(finite).select(*key), key, "left_anti").select(*PREDICTION_FIELDS)

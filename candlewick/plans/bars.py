@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import MEASURES, is_finite
-from candlewick.operators import aggregates, cleaning, features, series
-from candlewick.session import use_utc
+from candlewick.operators import aggregates, arrivals, cleaning, features, series
+from candlewick.session import scratch_path, use_utc
+from candlewick.sources import store as sink
 from candlewick.sources.tables import read_table
 
 LANDING_ORDER = ("file_name", "line_no")
@@ -35,6 +36,18 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_bars_from(bar_records(spark, tables_dir))
 
 
+def clean_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars, after writing the invalid rows to a quarantine in a folder of this run."""
+    sink.append_rows(quarantined_bar_records(spark, tables_dir), f"{scratch_path(spark, 'clean-bars')}/quarantine")
+    return clean_bars(spark, tables_dir)
+
+
+def point_in_time_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training samples from the windows that a live forecaster would have seen as each bar arrived."""
+    arrived = cleaning.valid_bars(bar_records(spark, tables_dir), keep=("received_at", *LANDING_ORDER))
+    return arrivals.samples_as_known(cleaning.finite_bars(arrived), ("received_at", *LANDING_ORDER))
+
+
 def quarantined_bar_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows that fail validation, with file, line, failing field and raw text."""
     return cleaning.quarantine(bar_records(spark, tables_dir), keep=LANDING_ORDER)

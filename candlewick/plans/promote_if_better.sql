@@ -1,4 +1,4 @@
--- needs: scored_forecasts
+-- needs: clean_bar_forecasts
 WITH trained AS (
   SELECT symbol, model_name, version,
          row_number() OVER (PARTITION BY symbol, model_name ORDER BY version DESC) AS r
@@ -8,10 +8,10 @@ WITH trained AS (
          max(version) FILTER (WHERE r = 2) AS incumbent_version
   FROM trained GROUP BY symbol, model_name
 ), cand AS (
-  SELECT s.* FROM scored_forecasts s JOIN pairs p
+  SELECT s.* FROM clean_bar_forecasts s JOIN pairs p
     ON s.symbol = p.symbol AND s.model_name = p.model_name AND s.version = p.candidate_version
 ), inc AS (
-  SELECT s.* FROM scored_forecasts s JOIN pairs p
+  SELECT s.* FROM clean_bar_forecasts s JOIN pairs p
     ON s.symbol = p.symbol AND s.model_name = p.model_name AND s.version = p.incumbent_version
 ), common AS (
   SELECT DISTINCT c.symbol, c.model_name, c.datetime FROM cand c

@@ -7,6 +7,8 @@ collapses resent bars before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,11 @@ def feed_bars(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def rebuild_bar_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write a complete bar store without duplicates and return its bars with their ``source``.
+def complete_bars(spark: SparkSession, tables_dir: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """One bar for each symbol and hour, from the store and the given feeds, with its ``source``.
 
     A whole stored document comes first, the smallest ``doc_id`` of its hour. Other hours take the bar that arrived
-    first, at least an hour after it began. The new store is written to a folder of this run, so the old one stays
-    as it is.
+    first, at least an hour after it began.
     """
     use_utc(spark)
     whole = read_table(spark, tables_dir, "stored_bars")
@@ -53,13 +54,23 @@ def rebuild_bar_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = store.unnest_documents(store.first_documents(whole))
     values = [F.col(m) for m in MEASURES]
     rows = kept.select("symbol", "datetime", F.struct(F.lit(0).alias("rank"), F.lit(None).cast("timestamp").alias("arrived"), F.lit(0).alias("feed"), *values).alias("bar"))
-    for number, bars in enumerate(feed_bars(spark, tables_dir).values(), 1):
+    for number, (feed, bars) in enumerate(feed_bars(spark, tables_dir).items(), 1):
+        if feed not in feeds:
+            continue
         complete = bars.where(F.col("arrived") >= F.col("datetime") + F.expr("INTERVAL 1 HOUR"))
         rows = rows.union(complete.select("symbol", "datetime", F.struct(F.lit(1).alias("rank"), "arrived", F.lit(number).alias("feed"), *values).alias("bar")))
     first = rows.groupBy("symbol", "datetime").agg(F.min("bar").alias("bar"))
     source = F.array(*map(F.lit, ("store", *FEEDS)))[F.col("bar.feed")]
+    return first.select("symbol", "datetime", *[f"bar.{m}" for m in MEASURES], source.alias("source"))
+
+
+def rebuild_bar_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a complete bar store without duplicates and return its bars with their ``source``.
+
+    The new store is written to a folder of this run, so the old one stays as it is.
+    """
     target = scratch_path(spark, "rebuilt-store")
-    first.select("symbol", "datetime", *[f"bar.{m}" for m in MEASURES], source.alias("source")).write.parquet(f"{target}/bars")
+    complete_bars(spark, tables_dir).write.parquet(f"{target}/bars")
     rebuilt = spark.read.parquet(f"{target}/bars")
     sink.append_documents(sink.new_doc_ids(store.nest_documents(rebuilt.drop("source"))), f"{target}/store")
     return rebuilt

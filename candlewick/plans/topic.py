@@ -10,6 +10,7 @@ from candlewick.functions.parsing import MEASURES
 from candlewick.operators import cleaning, messages, samples
 from candlewick.plans import bars
 from candlewick.session import scratch_path, use_utc
+from candlewick.sources import store as sink
 from candlewick.sources.tables import read_table
 from candlewick.sources.topic import BAR_TOPIC, publish
 
@@ -35,6 +36,12 @@ def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_and_keep_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's branch, after writing the rejects with their raw values to a folder of this run."""
+    sink.append_rows(topic_rejects(spark, tables_dir), f"{scratch_path(spark, 'routing')}/rejects")
+    return route_messages(spark, tables_dir)
+
+
 def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages with their raw values, for inspection."""
     return messages.rejects(topic_records(spark, tables_dir))
@@ -85,6 +92,13 @@ def hour_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.hour_messages(bars.clean_bars(spark, tables_dir)).select("key", "value")
 
 
+def history_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the initial training set to a folder of this run and return its samples as read back."""
+    path = scratch_path(use_utc(spark), "training-set")
+    write_history_training_set(spark, tables_dir, path)
+    return spark.read.parquet(f"{path}/samples")
+
+
 def write_history_training_set(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the initial training set: samples, the ranges they were scaled with, and rejects.
 

@@ -6,9 +6,9 @@ quotes arrives as its text and nothing is inferred. Every row carries the
 file it came from and its 1-based line number, which fix the order in which
 copies of a bar landed (the first landed copy wins when bars are cleaned).
 
-Line numbers come from the split each row was read from and the row's
-position in it; the per-file numbering is a window over one file's rows,
-whose size is bounded by the landing file, not by the data set.
+Large files are read in many splits. A line's number is its place in its split
+plus the lines of the file's earlier splits, of which there is one count each; no
+file is gathered in one task. Blank lines count but give no row.
 """
 
 from __future__ import annotations
@@ -30,20 +30,23 @@ def read_bar_files(spark: SparkSession, path: str, received_at: str | None = Non
     ``received_at`` is the file's modification time unless a column of that
     name is present in the lines (pass its name to use it).
     """
-    raw = spark.read.schema(LANDED_BAR).option("mode", "PERMISSIVE").json(path)
-    staged = raw.select(
-        "*",
+    split = ["file_name", "split"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    arrival = F.col(received_at).cast("timestamp_ntz") if received_at else F.col("_modified").cast("timestamp_ntz")
-    return staged.select(
-        "file_name",
-        F.row_number().over(w).cast("bigint").alias("line_no"),
-        "symbol",
-        *RAW_BAR_FIELDS,
-        arrival.alias("received_at"),
+    splits = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(*split, (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    # One row for each split of some hundred megabytes, so the counts of a petabyte fit in a broadcast.
+    numbered = lines.join(F.broadcast(starts), split).where(F.trim("value") != "")
+    fields = LANDED_BAR if not received_at or received_at in LANDED_BAR.names else T.StructType([*LANDED_BAR, T.StructField(received_at, T.StringType())])
+    parsed = numbered.withColumn("bar", F.from_json("value", fields))
+    arrival = F.col(f"bar.{received_at}") if received_at else F.col("modified")
+    return parsed.select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), *[f"bar.{name}" for name in LANDED_BAR.names],
+        arrival.cast("timestamp_ntz").alias("received_at"),
     )

@@ -7,37 +7,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
-from candlewick.models.training import TrainingPlan, symbol_seed, train
-from candlewick.operators import samples
-from candlewick.plans import forecasting
-
-
-def _sine_bars(spark, symbols=("AAA",), hours=80):
-    # Made-up bars for the test: a noiseless sine wave per symbol.
-    start = dt.datetime(2026, 1, 1)
-    rows = []
-    for k, sym in enumerate(symbols):
-        for h in range(hours):
-            v = float(100 + 10 * np.sin(h / 4.0 + k))
-            rows.append((sym, start + dt.timedelta(hours=h), v, v + 1, v - 1, v, 10.0))
-    return spark.createDataFrame(
-        rows, "symbol string, datetime timestamp, open double, high double, low double, close double, volume double"
-    )
-
-
-def test_one_shard_and_epoch_equal_local_adam(spark):
-    bars = _sine_bars(spark)
-    prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=1, batch_size=16, shards=1)
-    state = train(spark, prepared, plan).first()
-    rows = prepared.orderBy("datetime").collect()
-    x = np.array([r.x for r in rows], dtype=np.float64)
-    y = np.array([r.label for r in rows])
-    arch = plan.arch()
-    seed = symbol_seed(plan.seed, "AAA")
-    local, log = nn.fit(arch, nn.initial_weights(arch, seed), x, y, 1, 16, seed)
-    assert np.allclose(state.best_weights, local, atol=2e-4)  # single precision
-    assert np.isclose(state.history[0].mape, log[0]["mape"], rtol=1e-3)
+from candlewick.functions.parsing import MEASURES
+from candlewick.models.training import TrainingPlan
+from candlewick.plans import forecasting, model_care, streams
+from candlewick.sources.models import newest_trained
+from candlewick.sources.topic import stream_topic
+from candlewick.streaming import forecasting as stream_jobs
 
 
 def _tables(spark, folder, hours=60):
@@ -90,19 +65,6 @@ def test_next_close_forecast_matches_a_local_forecast(spark, workdir):
         assert np.isclose(row.predicted_close, 90.0 + pred * 20.0)
 
 
-def test_sharded_training_still_beats_the_last_close(spark):
-    bars = _sine_bars(spark, ("AAA",), 400)
-    prepared = samples.split_scaled_samples(bars, ("close",), 24, "close")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=24, epochs=30, batch_size=30)
-    state = train(spark, prepared.where("split = 'train'"), plan).first()
-    val = prepared.where("split = 'validation'").orderBy("datetime").collect()
-    x = np.array([r.x for r in val], dtype=np.float64)
-    y = np.array([r.label for r in val])
-    model = nn.metrics(y, nn.Network(plan.arch(), np.asarray(state.best_weights)).predict(x))[0]
-    naive = nn.metrics(y, x[:, -1, 0])[0]
-    assert model < naive
-
-
 def test_retraining_saves_the_next_free_version(spark, workdir):
     tables = _tables(spark, workdir)
     # A made-up failed version 7 of the first symbol's model.
@@ -146,3 +108,145 @@ def test_daily_refresh_retrains_on_the_cached_day(spark, workdir):
     (row,) = forecasting.daily_refresh(spark, tables).collect()
     assert (row.symbol, row.new_bars, row.incumbent_version, row.candidate_version) == ("AAA", 24, 1, 2)
     assert row.promote == (row.candidate_mse < row.incumbent_mse) and row.validation_samples > 0
+
+
+def _scaled(values):
+    return (values - 90.0) / 20.0
+
+
+def _forecasts_by_hand(spark, tables, symbol, weights=None):
+    """Every forecast of a symbol's bars 24 on, in price units, by a local network."""
+    model = next(r for r in forecasting.stored_models(spark, tables).collect() if r.symbol == symbol)
+    bars = forecasting.bars.finite_clean_bars(spark, tables).where(F.col("symbol") == symbol).orderBy("datetime").collect()
+    closes = np.array([r.close for r in bars])
+    network = nn.Network(nn.architecture(nn.STACKED, 1), np.asarray(weights or model.weights, float))
+    return closes, 90.0 + 20.0 * network.predict(nn.windows(_scaled(closes)[:, None], 24))
+
+
+def test_backtest_equals_a_local_replay(spark, workdir):
+    tables = _tables(spark, workdir)
+    rows = {r.symbol: r for r in model_care.model_backtest(spark, tables).collect()}
+    assert set(rows) == {"AAA", "BBB"}
+    for symbol, row in rows.items():
+        closes, made = _forecasts_by_hand(spark, tables, symbol)
+        later = np.arange(41, 60)  # the models were trained at hour 40
+        error, naive = closes[later] - made[later - 24], closes[later] - closes[later - 1]
+        assert row.n == 19 and np.isclose(row.mse, np.mean(error**2)) and np.isclose(row.naive_mse, np.mean(naive**2))
+        assert np.isclose(row.mape, 100 * np.mean(np.abs(error) / closes[later])) and np.isclose(row.better_share, np.mean(np.abs(error) < np.abs(naive)))
+
+
+def test_backfill_makes_only_missing_forecasts(spark, workdir):
+    tables = _tables(spark, workdir)
+    # Made-up stored forecasts: one that counts, one that is not finite.
+    stored = [("a", "AAA", "2026-01-02", "17:00:00", 1.0, "close_only", 1), ("b", "AAA", "2026-01-02", "18:00:00", float("nan"), "close_only", 1)]
+    schema = "doc_id string, symbol string, date string, time string, predicted_close double, model_name string, version int"
+    spark.createDataFrame(stored, schema).write.parquet(f"{tables}/stored_predictions.parquet")
+    rows = model_care.forecast_backfill(spark, tables)
+    found = {(r.symbol, r.date, r.time): r.predicted_close for r in rows.collect()}
+    assert len(found) == 2 * 20 - 1 and ("AAA", "2026-01-02", "17:00:00") not in found
+    _, made = _forecasts_by_hand(spark, tables, "AAA")
+    assert np.isclose(found["AAA", "2026-01-02", "18:00:00"], made[42 - 24])
+    rows.withColumn("doc_id", F.lit("c")).select(*schema.replace(",", "").split()[::2]).write.mode("append").parquet(f"{tables}/stored_predictions.parquet")
+    assert model_care.forecast_backfill(spark, tables).count() == 0
+
+
+def _hour_messages(spark, tables, hours):
+    # Made-up hour messages of the first symbol.
+    start = dt.datetime(2026, 1, 1)
+    rows = []
+    for h in range(hours):
+        value = str(100 + 10 * np.sin(h / 4.0))
+        data = {"datetime": str(start + dt.timedelta(hours=h)), **{k: value for k in ("open", "high", "low", "close", "volume")}}
+        rows.append((b"AAA", json.dumps({"format": "hour", "data": data}).encode(), "t", 0, h, start))
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tables}/topic_records.parquet")
+
+
+def test_only_better_retrained_models_become_current(spark, workdir):
+    tables = _tables(spark, workdir)
+    _hour_messages(spark, tables, 70)
+    rows = {r.symbol: r for r in model_care.retrain_if_better(spark, tables).collect()}
+    assert (rows["AAA"].train_samples, rows["AAA"].validation_samples) == (24, 5) and rows["BBB"].train_samples == 0
+    assert rows["AAA"].train_mse_after < rows["AAA"].train_mse_before and rows["AAA"].promoted == (rows["AAA"].retrained_mse < rows["AAA"].stored_mse)
+    assert rows["BBB"].stored_mse is None and not rows["BBB"].promoted
+
+
+def test_a_losing_candidate_is_saved_but_never_loaded(spark, workdir):
+    tables = _tables(spark, workdir)
+    models = forecasting.with_next_version(spark, tables, model_care.applicable_models(spark, tables)).where("symbol = 'AAA'")
+    bars = forecasting.bars.finite_clean_bars(spark, tables)
+    # Made-up bars whose last hours turn against what the earlier ones teach.
+    turned = bars.withColumn("close", F.when(F.col("datetime") > "2026-01-03 08:00:00", 500.0).otherwise(F.col("close")))
+    for series_bars in (bars, turned):
+        path = f"{workdir}/saved-{series_bars is turned}"
+        row = forecasting.retrained_and_compared(spark, series_bars, models, path).first()
+        saved = spark.read.parquet(path)
+        assert saved.first().version == 2 and newest_trained(saved, ("symbol", "version")).count() == int(row.promoted)
+
+
+def test_stored_models_may_be_missing(spark, workdir):
+    tables = _tables(spark, workdir)
+    _hour_messages(spark, tables, 3)
+    spark.read.parquet(f"{tables}/models.parquet").where("false").write.parquet(f"{tables}/none/models.parquet")
+    for name in ("bar_records", "model_weights", "topic_records"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{tables}/none/{name}.parquet")
+    for job in (
+        forecasting.retrain_warm_start, forecasting.score_samples, forecasting.forecast_next_close, forecasting.model_weight_average_round, model_care.model_backtest,
+        model_care.retrain_if_better, streams.stream_forecast, streams.stream_train_on_history,
+    ):
+        assert job(spark, f"{tables}/none").collect() == [], job.__name__
+
+
+def test_an_empty_topic_gives_empty_results(spark, workdir):
+    tables = _tables(spark, workdir)
+    _hour_messages(spark, tables, 3)
+    spark.read.parquet(f"{tables}/topic_records.parquet").where("false").write.parquet(f"{tables}/none/topic_records.parquet")
+    for name in ("models", "model_weights"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{tables}/none/{name}.parquet")
+    schema = "doc_id string, symbol string, date string, time string, OHLCV struct<open:double,high:double,low:double,close:double,volume:double>"
+    spark.createDataFrame([], schema).write.parquet(f"{tables}/none/stored_bars.parquet")
+    for job in (streams.stream_day_record, streams.stream_forecast, streams.stream_train_on_history, forecasting.model_weight_average_round, forecasting.model_epochs_of_training):
+        assert job(spark, f"{tables}/none").collect() == [], job.__name__
+
+
+def test_a_model_saved_between_batches_is_used_without_a_restart(spark, workdir):
+    tables = _tables(spark, workdir)
+    _hour_messages(spark, tables, 30)
+    source = f"{workdir}/feed"
+    records = spark.read.parquet(f"{tables}/topic_records.parquet")
+    for part in ("offset < 25", "offset >= 25"):
+        records.where(part).coalesce(1).write.mode("append").parquet(source)
+    targets = stream_jobs.ForecastTargets(*(f"{workdir}/run/{name}" for name in ("cache", "windows", "predictions", "checkpoint")))
+    versions = iter((1, 2, 3, 4))
+
+    def current():
+        return forecasting.stored_models(spark, tables).withColumn("version", F.lit(next(versions)))
+
+    feed = stream_topic(spark, source, "parquet", {"maxFilesPerTrigger": "1"})
+    stream_jobs.start_forecasting(feed, current, targets, None, {"availableNow": True}).awaitTermination()
+    rows = stream_jobs.stored_forecasts(spark, targets).orderBy("version").collect()
+    assert [r.version for r in rows] == [1, 2] and rows[1].date == "2026-01-02"
+
+
+def test_feature_trial_ignores_test_bars_in_its_choice(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(forecasting, "STACKED_PLAN", TrainingPlan(nn.STACKED, MEASURES, epochs=2))
+    start = dt.datetime(2026, 1, 1)
+    # Made-up bars: a sine wave whose last hours, the test split, differ between the two runs.
+    rows = [("AAA", start + dt.timedelta(hours=h), *[float(50 + 9 * np.sin(h / 5 + k)) for k in range(5)]) for h in range(220)]
+    bars = spark.createDataFrame(rows, "symbol string, datetime timestamp, open double, high double, low double, close double, volume double")
+    found = []
+    for factor in (1.0, 3.0):
+        changed = bars.withColumn("close", F.when(F.col("datetime") >= start + dt.timedelta(hours=190), F.col("close") * factor).otherwise(F.col("close")))
+        monkeypatch.setattr(forecasting.topic, "train_message_bars", lambda *_: changed)
+        found.append(forecasting.feature_set_trial(spark, sf0001).first().asDict())
+    one, other = found
+    assert (one["train_samples"], one["validation_samples"], one["test_samples"]) == (130, 9, 9)
+    assert one.pop("test_mse") != other.pop("test_mse") and one.pop("naive_test_mse") != other.pop("naive_test_mse") and one == other
+
+
+def test_training_log_marks_the_kept_epoch(spark, sf0001):
+    log = forecasting.model_epochs_of_training(spark, sf0001).toPandas()
+    for _, rows in log.groupby("symbol"):
+        assert list(rows.sort_values("epoch").epoch) == list(range(1, 31)) and rows.kept.sum() == 1
+        assert rows[rows.kept].mape.item() == rows.mape.min() and (rows.mae**2 <= rows.loss * 1.001).all()
+    assert log.log_id.is_unique

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
-from candlewick.models.training import TrainingPlan, score, train
-from candlewick.operators import samples
+from candlewick.models.training import TrainingPlan, symbol_seed, train
 
 
 @pytest.mark.parametrize("kind", [nn.STACKED, nn.BIDIRECTIONAL])
@@ -37,76 +36,63 @@ def test_weight_counts_follow_the_layer_sizes():
     assert nn.architecture(nn.BIDIRECTIONAL, 5).size() == 110_551
 
 
-def test_training_beats_the_last_close_on_a_sine_wave():
-    t = np.arange(400)
-    s = 0.5 + 0.4 * np.sin(t / 5.0)
-    x, y = nn.windows(s[:, None], 24), s[24:]
-    arch = nn.architecture(nn.STACKED, 1)
-    w, log = nn.fit(arch, nn.initial_weights(arch, 0), x[:300], y[:300], 8, 30, 0)
-    model_mse = nn.metrics(y[300:], nn.Network(arch, w).predict(x[300:]))[0]
-    naive_mse = nn.metrics(y[300:], x[300:, -1, 0])[0]
-    assert model_mse < naive_mse
-    assert len(log) == 8
-
-
-def test_fit_is_reproducible_for_a_seed():
-    rng = np.random.default_rng(3)
-    x, y = rng.normal(size=(40, 24, 2)), rng.normal(size=40)
-    arch = nn.architecture(nn.STACKED, 2)
-    a, _ = nn.fit(arch, nn.initial_weights(arch, 5), x, y, 2, 16, 9)
-    b, _ = nn.fit(arch, nn.initial_weights(arch, 5), x, y, 2, 16, 9)
-    assert np.array_equal(a, b)
-
-
-def _sine_bars(spark, symbols=("AAA", "BBB"), hours=160):
-    # Made-up bars for the test: a noiseless sine wave per symbol.
+def _bars(spark, hours=(160, 160)):
+    # Made-up bars for the test: a noiseless sine wave per symbol, the last fifth for validation.
     start = dt.datetime(2026, 1, 1)
     rows = []
-    for k, sym in enumerate(symbols):
-        for h in range(hours):
-            v = float(100 + 10 * np.sin(h / 4.0 + k))
-            rows.append((sym, start + dt.timedelta(hours=h), v, v + 1, v - 1, v, 10.0))
-    return spark.createDataFrame(
-        rows, "symbol string, datetime timestamp, open double, high double, low double, close double, volume double"
-    )
-
-
-def test_spark_training_is_reproducible_and_logs_every_epoch(spark):
-    bars = _sine_bars(spark, ("AAA",), 80)
-    prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
-    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=4, batch_size=16)
-    first = train(spark, prepared, plan).collect()
-    second = train(spark, prepared, plan).collect()
-    assert np.allclose(first[0].best_weights, second[0].best_weights)
-    assert [h.epoch for h in first[0].history] == [1, 2, 3, 4]
-    assert 1 <= first[0].best_epoch <= 4
-
-
-def test_sharded_training_averages_into_one_model_per_symbol(spark):
-    bars = _sine_bars(spark)
-    prepared = samples.split_scaled_samples(bars, ("close",), 8, "close").where("split = 'train'")
+    for k, n in enumerate(hours):
+        for h in range(n):
+            v = float(0.5 + 0.4 * np.sin(h / 4.0 + k))
+            rows.append((f"S{k}", start + dt.timedelta(hours=h), "train" if h < n - n // 5 else "validation", v, v))
+    return spark.createDataFrame(rows, "symbol string, datetime timestamp, split string, close double, label double")
+
+
+def _local_epochs(values, plan, symbol, epochs):
+    """The same training on one machine in double precision: samples, order and optimiser as in the job."""
+    arch, seed = plan.arch(), symbol_seed(plan.seed, symbol)
+    n = len(values) - len(values) // 5
+    places = np.random.default_rng(seed).permutation(np.arange(plan.time_step, n))
+    x, y = nn.windows(values[:, None], plan.time_step)[places - plan.time_step], values[places]
+    weights, optimiser, log = nn.initial_weights(arch, seed), nn.Adam(arch.size()), []
+    for epoch in range(1, epochs + 1):
+        order = np.random.default_rng([seed, 0, epoch]).permutation(len(x))
+        weights, sums = nn.fit_epoch(arch, weights, optimiser, x, y, order, plan.batch_size)
+        log.append(sums)
+    return weights, log
+
+
+@pytest.mark.parametrize("kind", [nn.STACKED, nn.BIDIRECTIONAL])
+def test_one_shard_equals_training_on_one_machine(spark, kind):
+    plan = TrainingPlan(kind, ("close",), time_step=8, epochs=2, batch_size=16, keep_best=False)
+    row = train(_bars(spark, (80,)), plan).first()
+    values = 0.5 + 0.4 * np.sin(np.arange(80) / 4.0)
+    weights, log = _local_epochs(values, plan, "S0", 2)
+    assert np.allclose(row.weights, weights, atol=2e-3) and (row.n_train, row.n_validation) == (56, 8)
+    assert np.allclose([(h.loss, h.mae, h.mape) for h in row.history], log, rtol=1e-2)
+    places = np.arange(64 + 8, 80)
+    found = nn.Network(plan.arch(), np.asarray(row.weights, float)).predict(nn.windows(values[:, None], 8)[places - 8])
+    assert np.isclose(row.history[1].val_loss, nn.metrics(values[places], found)[0], rtol=1e-3)
+
+
+def test_validation_bars_never_change_the_weights(spark):
     plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=2, batch_size=16)
-    state = train(spark, prepared, plan)
-    rows = state.collect()
-    assert sorted(r.symbol for r in rows) == ["AAA", "BBB"]
-    assert all(len(r.weights) == nn.architecture(nn.STACKED, 1).size() for r in rows)
-    n = prepared.groupBy("symbol").count().collect()
-    assert {r.symbol: r.n_train for r in rows} == {r.symbol: r["count"] for r in n}
-
-
-def test_scoring_gives_one_prediction_per_window_and_model(spark):
-    bars = _sine_bars(spark, ("AAA",), 60)
-    prepared = samples.split_scaled_samples(bars, ("close",), 8, "close")
-    arch = nn.architecture(nn.STACKED, 1)
-    models = spark.createDataFrame(
-        [("AAA", "m", 1, nn.STACKED, nn.initial_weights(arch, 1).tolist())],
-        "symbol string, model_name string, version int, architecture string, weights array<double>",
-    )
-    preds = score(prepared.select("symbol", "datetime", "x"), models, 8, 1)
-    assert preds.count() == prepared.count()
-    local = nn.Network(arch, nn.initial_weights(arch, 1)).predict(
-        np.array([r.x for r in prepared.orderBy("datetime").collect()])
-    )
-    got = [r.prediction for r in preds.orderBy("datetime").collect()]
-    assert np.allclose(got, local)
-    assert preds.where(F.col("prediction").isNull()).count() == 0
+    bars = _bars(spark, (80,))
+    moved = bars.withColumn("label", F.when(F.col("split") == "validation", F.col("label") * 3).otherwise(F.col("label")))
+    one, other = train(bars, plan).first(), train(moved, plan).first()
+    assert one.weights == other.weights and one.history[0].val_loss != other.history[0].val_loss
+
+
+def test_shards_are_averaged_into_one_model_that_beats_the_last_close(spark):
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=24, epochs=16, batch_size=30, shard_samples=150, epochs_a_round=4)
+    rows = {r.symbol: r for r in train(_bars(spark, (500, 30, 60)), plan).collect()}
+    assert set(rows) == {"S0", "S2"}  # 30 bars leave no window before the validation split
+    assert [h.epoch for h in rows["S0"].history] == list(range(1, 17))
+    best = min(rows["S0"].history, key=lambda h: (h.mape, h.epoch))
+    assert rows["S0"].best_epoch == best.epoch
+    naive = np.mean(np.diff(0.5 + 0.4 * np.sin(np.arange(424, 500) / 4.0)) ** 2)
+    assert best.val_loss < naive
+
+
+def test_training_without_samples_gives_no_rows(spark):
+    plan = TrainingPlan(nn.STACKED, ("close",), epochs=1)
+    assert train(_bars(spark, (5,)), plan).collect() == [] and train(_bars(spark).where("false"), plan).collect() == []

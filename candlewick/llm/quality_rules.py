@@ -50,6 +50,8 @@ ITERATIONS = 50
 PRIOR_ON_GOOD, PRIOR_ON_BAD, PRIOR_WEIGHT = 0.005, 0.3, 0.02
 # A rule that fires on more good documents than this is measuring bad quality: its surplus belongs to bad documents.
 MOST_ON_GOOD = 0.02
+# At least half of all documents count as good, since votes alone do not say which of two groups is the good one. In a corpus
+# that is mostly junk the start of the log-odds is therefore too high, and junk needs clearer votes to be dropped.
 LEAST_GOOD_SHARE, MOST_GOOD_SHARE = 0.5, 0.99
 
 

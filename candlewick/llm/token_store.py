@@ -24,7 +24,6 @@ from candlewick.llm.pieces import library_encoder, tokenizer_path
 from candlewick.llm.token_runs import add_base, encoded_runs
 from candlewick.session import ship_package
 
-ID_BITS = 16
 BLOCK_BYTES = 64
 SHARD_TOKENS = 1 << 21
 
@@ -37,9 +36,9 @@ class WaveletMatrix:
         self.zeros = [length - int(counts[-1]) for counts in ones]
 
     @classmethod
-    def build(cls, ids: np.ndarray, bits: int = ID_BITS) -> WaveletMatrix:
-        if len(ids) and int(ids.max()) >> bits:
-            raise ValueError(f"an id needs more than {bits} bits")
+    def build(cls, ids: np.ndarray) -> WaveletMatrix:
+        """The matrix of some ids, with as many planes as the largest of them needs."""
+        bits = max(int(ids.max(initial=0)).bit_length(), 1)
         values = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         planes, ones = [], []
         for bit in range(bits - 1, -1, -1):
@@ -79,6 +78,8 @@ class WaveletMatrix:
 
     def _range(self, token: int, end: int) -> tuple[int, int]:
         """Where the occurrences of ``token`` before ``end`` stand below the last plane."""
+        if token >> len(self.planes):
+            return 0, 0
         first = 0
         for level in range(len(self.planes)):
             a, b = self._ones_before(level, first), self._ones_before(level, end)

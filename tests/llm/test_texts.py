@@ -1,6 +1,7 @@
 """Licenses, quality rules, fingerprints, near-duplicates and classifiers against brute force and held-out labels."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -73,6 +74,22 @@ def test_quality_measures_equal_a_plain_count(documents, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_verdicts_follow_from_the_measures(documents):
+    rows = quality_rules.judge(documents).collect()
+
+    def vote(rule, row):
+        if not row.n_words:
+            return 0
+        value = eval(rule.measure, {"ln": math.log, "abs": abs}, row.asDict())
+        return 1 if value <= rule.good else -1 if value >= rule.bad else 0
+
+    votes = [tuple(vote(rule, row) for rule in quality_rules.RULES) for row in rows]
+    start, weights = quality_rules.log_odds(quality_rules.estimate(sorted(Counter(votes).items())))
+    for row, own in zip(rows, votes):
+        good = start + sum(w[v] for w, v in zip(weights, own)) >= 0
+        assert row.kept == (good and not row.base_failed)
+
+
 def test_votes_alone_separate_good_from_bad():
     # Made-up votes: three rules that often fire together on bad documents.
     good, bad = (1,) * len(quality_rules.RULES), (-1, -1, -1) + (1,) * (len(quality_rules.RULES) - 3)

@@ -85,11 +85,12 @@ def test_a_store_gives_back_all_ids_in_order_and_finds_tokens(spark, docs, expec
 @pytest.mark.parametrize("n", [0, 1, 64, 513, 3000])
 def test_wavelet_matrix_answers_like_the_plain_array(n):
     values = np.random.default_rng(n).integers(0, 40, n)
-    matrix = token_store.WaveletMatrix.build(values, 6)
+    values[::100] += 100_000  # an id of a large vocabulary
+    matrix = token_store.WaveletMatrix.build(values)
     assert (matrix.ids() == values).all()
     for place in range(0, n, 17):
         assert matrix.access(place) == values[place]
-    for token in range(41):
+    for token in (*range(41), *range(100_000, 100_041), 1 << 20):
         places = np.flatnonzero(values == token).tolist()
         assert matrix.rank(token) == len(places) and matrix.rank(token, n // 2) == sum(p < n // 2 for p in places)
         assert [matrix.select(token, k) for k in range(len(places) + 1)] == [*places, -1]
@@ -105,6 +106,24 @@ def test_counts_by_line_add_up_to_the_document(docs, texts, expected, rule):
     assert totals == {i: len(ids) for i, ids in enumerate(expected)}
 
 
+def test_counts_by_line_equal_a_plain_walk_over_the_tokens(spark, docs, texts, expected):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        sizes = {int(rank): len(base64.b64decode(token)) for token, rank in map(bytes.split, lines)}
+    long_ = "A line of a very long text, with some words.\n" * 30_000
+    found = {(r.doc_id, r.part): r.n_tokens for r in token_counts.tokens_by_part(docs, token_counts.lines("text")).collect()}
+    for number, (text, ids) in enumerate(zip(texts, expected)):
+        parts = (text or "").split("\n")
+        ends = np.cumsum([len(part.encode()) + 1 for part in parts])
+        counts, place = [0] * len(parts), 0
+        for token in ids:
+            counts[int(np.searchsorted(ends, place, "right"))] += 1
+            place += sizes[token]
+        assert [found[number, part] for part in range(len(parts))] == counts
+    one = spark.createDataFrame([(1, long_)], "doc_id long, text string")
+    counts = {r.n_tokens for r in token_counts.tokens_by_part(one, token_counts.lines("text")).where("n_chars > 0").collect()}
+    assert len(counts) == 1
+
+
 def test_a_token_over_a_boundary_follows_the_rule(spark):
     from pyspark.sql import functions as F
 

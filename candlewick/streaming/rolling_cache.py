@@ -5,25 +5,22 @@ the newest ones. A bar whose datetime the cache holds is ignored; a late bar
 enters only if it is among the newest ``size``. Whenever a symbol's cache
 changes, its full window is emitted.
 
-State is a table under the query's folder with two slots. Micro-batch ``n``
-reads the newest version older than ``n`` (it sits in the other slot), merges
-the batch's de-duplicated bars with DataFrame operations (anti-join, ranking
-window per symbol), and overwrites slot ``n mod 2``, which held version
-``n - 2``. Re-running a batch rewrites the same slot from the same input, so
-the cache survives restarts from the query checkpoint without drift, and the
-state never holds more than two versions. The merge window per symbol holds at
-most ``size`` cached bars plus the batch's distinct hours, whatever the raw
-message volume.
+The caches are Spark's keyed streaming state, saved with the query's checkpoint: a micro-batch
+reads and writes those of its own symbols only, and a restart goes on where the query stopped. A symbol's
+messages pass through its task in batches, of which the newest ``size`` hours are held at a time, so a symbol that is
+resent every minute needs no more memory than another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlewick.functions import envelopes as env
 from candlewick.functions.parsing import MEASURES
@@ -34,76 +31,49 @@ CACHE_SCHEMA = (
     "symbol string, datetime timestamp, open double, high double, low double, "
     "close double, volume double, slot int"
 )
+# Hours in microseconds since 1970, and the measures of all bars one after the other.
+STATE_SCHEMA = "hours array<long>, measures array<double>"
 
 
 @dataclass(frozen=True)
 class CacheTargets:
-    cache: str
     windows: str
     checkpoint: str
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def _slot(root: str, batch_id: int) -> str:
-    return f"{root}/state={batch_id % 2}"
-
-
-def cache_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The cache as the last batch before ``batch_id`` left it.
-
-    Only the other slot is read, so the overwrite of this batch's slot never
-    touches files the read depends on.
-    """
-    versions = _versions(spark, _slot(root, batch_id + 1))
-    if versions is None:
-        return spark.createDataFrame([], CACHE_SCHEMA)
-    earlier = versions.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], CACHE_SCHEMA)
-    return earlier.where(F.col("batch_id") == last).select(*CACHE_COLUMNS)
-
-
-def merge(previous: DataFrame, bars: DataFrame, size: int = 24) -> tuple[DataFrame, DataFrame]:
-    """Merge new bars into the caches; return the new caches and the symbols that changed."""
-    incoming = bars.join(previous.select("symbol", "datetime"), ["symbol", "datetime"], "left_anti")
-    both = previous.select("symbol", "datetime", *MEASURES, F.lit(False).alias("_new")).unionByName(
-        incoming.select("symbol", "datetime", *MEASURES, F.lit(True).alias("_new"))
-    )
-    newest = Window.partitionBy("symbol").orderBy(F.col("datetime").desc())
-    kept = both.select("*", F.row_number().over(newest).alias("_rank")).where(F.col("_rank") <= size)
-    oldest_first = Window.partitionBy("symbol").orderBy("datetime")
-    cache = kept.select(
-        "symbol", "datetime", *MEASURES, "_new", F.row_number().over(oldest_first).alias("slot")
-    )
-    changed = cache.groupBy("symbol").agg(F.max("_new").alias("_changed")).where("_changed")
-    return cache.drop("_new"), changed.select("symbol")
-
-
-def process_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    targets: CacheTargets,
-    default_symbol: str | None,
-    size: int,
-) -> None:
-    bars = messages.first_bars(batch, env.HOUR, default_symbol)
-    previous = cache_before(spark, targets.cache, batch_id)
-    cache, changed = merge(previous, bars, size)
-    version = _slot(targets.cache, batch_id)
-    cache.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(version)
-    written = spark.read.parquet(version).drop("batch_id")
-    emitted = written.join(changed, "symbol", "left_semi")
-    emitted.write.mode("overwrite").parquet(f"{targets.windows}/batch_id={batch_id}")
+def keep_newest(size: int):
+    """The update of one symbol's cache: new bars in, the full window out if it changed."""
+
+    def update(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held: dict[int, tuple[float, ...]] = {}
+        if state.exists:
+            hours, measures = state.get
+            held = {hour: tuple(measures[i * len(MEASURES) : (i + 1) * len(MEASURES)]) for i, hour in enumerate(hours)}
+        arrived: dict[int, tuple[tuple[int, ...], tuple[float, ...]]] = {}
+        for frame in frames:
+            frame = frame.sort_values(list(messages.ARRIVAL_ORDER)).drop_duplicates("hour")
+            frame = frame[~frame["hour"].isin(held.keys())].nlargest(size, "hour")
+            for row in frame.itertuples():
+                bar = (row.partition, row.offset, row.position), tuple(getattr(row, m) for m in MEASURES)
+                arrived[row.hour] = min(arrived.get(row.hour, bar), bar)
+            arrived = dict(sorted(arrived.items())[-size:])
+        both = held | {hour: measures for hour, (_, measures) in arrived.items()}
+        newest = dict(sorted(both.items())[-size:])
+        if newest.keys() - held.keys():
+            state.update((list(newest), [x for measures in newest.values() for x in measures]))
+            window = pd.DataFrame(list(newest.values()), columns=list(MEASURES))
+            window.insert(0, "datetime", pd.to_datetime(list(newest), unit="us"))
+            window.insert(0, "symbol", key[0])
+            yield window.assign(slot=range(1, len(newest) + 1))
+
+    return update
+
+
+def changed_windows(records: DataFrame, default_symbol: str | None, size: int = 24) -> DataFrame:
+    """A stream of the full windows of all caches that a micro-batch changes."""
+    bars = messages.branch_bars(records, env.HOUR, default_symbol)
+    timed = bars.select("symbol", F.unix_micros("datetime").alias("hour"), *messages.ARRIVAL_ORDER, *MEASURES)
+    return timed.groupBy("symbol").applyInPandasWithState(keep_newest(size), CACHE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_rolling_cache(
@@ -114,24 +84,21 @@ def start_rolling_cache(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the rolling-cache query over a streaming DataFrame of topic records."""
-    spark = records.sparkSession
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, targets, default_symbol, size)
 
-    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", targets.checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    def write(windows: DataFrame, batch_id: int) -> None:
+        windows.write.mode("overwrite").parquet(f"{targets.windows}/batch_id={batch_id}")
 
-
-def current_cache(spark: SparkSession, targets: CacheTargets) -> DataFrame:
-    """The newest cache version: one row per symbol and cached bar with its slot."""
-    versions = _versions(spark, targets.cache)
-    if versions is None:
-        return spark.createDataFrame([], CACHE_SCHEMA)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == last).select(*CACHE_COLUMNS)
+    writer = changed_windows(records, default_symbol, size).writeStream.outputMode("update").foreachBatch(write)
+    return writer.option("checkpointLocation", targets.checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
 def emitted_windows(spark: SparkSession, targets: CacheTargets) -> DataFrame:
     """Every window emitted so far, with the micro-batch that emitted it."""
-    return spark.read.parquet(targets.windows)
+    return spark.read.schema(f"{CACHE_SCHEMA}, batch_id int").parquet(targets.windows)
+
+
+def current_cache(spark: SparkSession, targets: CacheTargets) -> DataFrame:
+    """Each symbol's newest window: one row per cached bar with its slot."""
+    emitted = emitted_windows(spark, targets)
+    last = emitted.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
+    return emitted.join(last, ["symbol", "batch_id"], "left_semi").select(*CACHE_COLUMNS)

@@ -422,7 +422,7 @@ def test_line_numbers_hold_when_a_landing_file_is_split(spark, workdir):
     with open(f"{folder}/big.jsonl", "w") as fh:
         for i in range(400):
             fh.write(json.dumps({"symbol": "S", "datetime": "2026-03-01 00:00:00", "open": str(i), "high": "1",
-                                 "low": "1", "close": str(i), "volume": "1"}) + "\n")
+                                 "low": "1", "close": str(i), "volume": "1"}) + "\n" * (1 + (i % 3 == 0)))  # blank lines count
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
@@ -432,4 +432,31 @@ def test_line_numbers_hold_when_a_landing_file_is_split(spark, workdir):
         rows = read_bar_files(spark, folder).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert sorted((r.line_no, r.close) for r in rows) == [(i + 1, str(i)) for i in range(400)]
+    assert sorted((r.line_no, r.close) for r in rows) == [(i + 1 + (i + 2) // 3, str(i)) for i in range(400)]
+
+
+def test_samples_hold_only_what_had_arrived(spark):
+    from candlewick.operators.arrivals import samples_as_known
+
+    start = dt.datetime(2026, 1, 1)
+    # Made-up arrivals: hour 3 comes after hour 5, hour 4 is revised later, hour 7 is missing.
+    arrivals = [(0, 1), (1, 2), (2, 3), (4, 5), (5, 6), (3, 7), (4, 8), (6, 9), (8, 10), (9, 11)]
+    rows = [("S", start + dt.timedelta(hours=h), *[float(h + 100 * (n == 6))] * 5, start + dt.timedelta(days=1, hours=at), n) for n, (h, at) in enumerate(arrivals)]
+    schema = "symbol string, datetime timestamp, open double, high double, low double, close double, volume double, received_at timestamp_ntz, line_no int"
+    found = samples_as_known(spark.createDataFrame(rows, schema).repartition(4), ("received_at", "line_no"), 3).orderBy("datetime").collect()
+    assert [((r.datetime - start).seconds // 3600, [x[0] for x in r.x], r.label) for r in found] == [
+        (3, [0, 1, 2], 3), (5, [1, 2, 4], 5), (6, [2, 4, 5], 6), (9, [5, 6, 8], 9)
+    ]
+
+
+def test_an_hour_with_an_infinite_close_is_common(spark):
+    from candlewick.operators import evaluation
+
+    hour = dt.datetime(2026, 1, 1)
+    # Made-up model versions, forecasts and bars; the second bar's close is infinite.
+    models = spark.createDataFrame([("S", "m", 1, "trained"), ("S", "m", 2, "trained")], "symbol string, model_name string, version int, status string")
+    made = [("S", "2026-01-01", f"0{h}:00:00", 1.0, "m", v) for h in (0, 1) for v in (1, 2)]
+    predictions = spark.createDataFrame(made, "symbol string, date string, time string, predicted_close double, model_name string, version int")
+    bars = spark.createDataFrame([("S", hour, 2.0), ("S", hour + dt.timedelta(hours=1), float("inf"))], "symbol string, datetime timestamp, close double")
+    row = evaluation.promotion(models, predictions, bars).first()
+    assert row.common_hours == 2 and row.candidate_mse == float("inf") and not row.promote

@@ -216,7 +216,7 @@ def test_a_model_saved_between_batches_is_used_without_a_restart(spark, workdir)
     records = spark.read.parquet(f"{tables}/topic_records.parquet")
     for part in ("offset < 25", "offset >= 25"):
         records.where(part).coalesce(1).write.mode("append").parquet(source)
-    targets = stream_jobs.ForecastTargets(*(f"{workdir}/run/{name}" for name in ("cache", "windows", "predictions", "checkpoint")))
+    targets = stream_jobs.ForecastTargets(*(f"{workdir}/run/{name}" for name in ("predictions", "checkpoint")))
     versions = iter((1, 2, 3, 4))
 
     def current():

@@ -25,6 +25,8 @@ from candlewick.models import network as nn
 from candlewick.session import scratch_path, ship_package
 
 TRAIN, VALIDATION = "train", "validation"
+# Scaled values are held at this size in training, so that their squares stay within single precision.
+LARGEST = 1e18
 LOG = "epoch:int,loss:double,mae:double,mape:double,val_loss:double,val_mae:double,val_mape:double"
 SHARD_SCHEMA = (
     "symbol string, shard int, n_train bigint, n_validation bigint, bars array<float>, labels array<float>, "
@@ -84,8 +86,8 @@ def deal_shards(bars: DataFrame, plan: TrainingPlan) -> DataFrame:
         symbol, split = pdf["symbol"].iloc[0], pdf["split"].to_numpy()
         before = np.arange(len(pdf)) if plan.reach_back else pdf.groupby("split").cumcount().to_numpy()
         train, validation = (np.flatnonzero((before >= plan.time_step) & (split == name)) for name in (TRAIN, VALIDATION))
-        values = pdf[[f"x_{f}" for f in plan.features]].to_numpy(np.float32).ravel()
-        labels = pdf["label"].to_numpy(np.float32)
+        held = lambda columns: pdf[columns].to_numpy(float).clip(-LARGEST, LARGEST).astype(np.float32)
+        values, labels = held([f"x_{f}" for f in plan.features]).ravel(), held("label")
         mixed = np.random.default_rng(symbol_seed(plan.seed, symbol)).permutation(train)
         parts = np.array_split(mixed, -(-len(train) // plan.shard_samples)) if len(train) else []
         rows = [(symbol, k, len(train), len(validation), values, labels, part, validation if k == 0 else []) for k, part in enumerate(parts)]
@@ -234,7 +236,8 @@ def forecasts(bars: DataFrame, models: DataFrame, next_hour: bool = False, windo
                     "predicted_close": low[at] + found * (high[at] - low[at]), "close": np.append(close, np.nan)[places], "previous_close": close[places - 1],
                 }
                 out.append(pd.DataFrame(columns))
-        return pd.concat(out[1:] or out, ignore_index=True)
+        filled = [part for part in out if len(part)]
+        return pd.concat(filled, ignore_index=True) if filled else out[0]
 
     after = F.col("after").cast("timestamp") if "after" in models.columns else F.lit(None).cast("timestamp")
     fields = ["symbol", "model_name", "version", "architecture", "time_step", "features", "feature_min", "feature_max", "weights"]

@@ -250,3 +250,10 @@ def test_training_log_marks_the_kept_epoch(spark, sf0001):
         assert list(rows.sort_values("epoch").epoch) == list(range(1, 31)) and rows.kept.sum() == 1
         assert rows[rows.kept].mape.item() == rows.mape.min() and (rows.mae**2 <= rows.loss * 1.001).all()
     assert log.log_id.is_unique
+
+
+def test_weights_are_read_row_by_row(spark, workdir):
+    tables = _tables(spark, workdir)
+    plan = forecasting.stored_models(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "weights#" in line]
+    assert scans and all("Batched: false" in line for line in scans)

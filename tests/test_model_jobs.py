@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
 from candlewick.functions.parsing import MEASURES
-from candlewick.models.training import TrainingPlan
+from candlewick.models.training import TrainingPlan, forecasts
 from candlewick.plans import forecasting, model_care, streams
 from candlewick.sources.models import newest_trained
 from candlewick.sources.topic import stream_topic
@@ -252,6 +252,15 @@ def test_training_log_marks_the_kept_epoch(spark, sf0001):
     assert log.log_id.is_unique
 
 
+def test_models_of_one_symbol_are_spread_over_tasks(spark, workdir):
+    tables = _tables(spark, workdir)
+    bars = forecasting.bars.finite_clean_bars(spark, tables)
+    one = forecasting.stored_models(spark, tables).where("symbol = 'AAA'")
+    many = one.drop("version").crossJoin(spark.range(1, 13).select(F.col("id").cast("int").alias("version")))
+    made = forecasts(bars, many, next_hour=True, windows=False).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(made.version) == list(range(1, 13)) and made.task.nunique() > 1 and made.predicted_close.nunique() == 1
+
+
 def test_weights_are_read_row_by_row(spark, workdir):
     tables = _tables(spark, workdir)
     plan = forecasting.stored_models(spark, tables)._jdf.queryExecution().executedPlan().toString()

@@ -3,10 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.models import network as nn
+from candlewick.models import training
 from candlewick.models.training import TrainingPlan, symbol_seed, train
 
 
@@ -96,3 +98,22 @@ def test_shards_are_averaged_into_one_model_that_beats_the_last_close(spark):
 def test_training_without_samples_gives_no_rows(spark):
     plan = TrainingPlan(nn.STACKED, ("close",), epochs=1)
     assert train(_bars(spark, (5,)), plan).collect() == [] and train(_bars(spark).where("false"), plan).collect() == []
+
+
+def test_one_task_trains_several_shards_as_many_tasks_do(spark, monkeypatch):
+    plan = TrainingPlan(nn.STACKED, ("close",), time_step=8, epochs=4, batch_size=30, shard_samples=40, epochs_a_round=2)
+    found = []
+    for samples in (40, 1000):
+        monkeypatch.setattr(training, "block_size", lambda *_: samples)
+        blocks = training.deal_blocks(_bars(spark, (160,)), plan, samples)
+        found.append((blocks.count(), train(_bars(spark, (160,)), plan).first()))
+    (many, parted), (one, whole) = found
+    assert (many, one) == (3, 1) and whole.best_epoch == parted.best_epoch
+    assert np.allclose(whole.weights, parted.weights, atol=1e-4)
+    assert np.allclose([(h.loss, h.val_loss) for h in whole.history], [(h.loss, h.val_loss) for h in parted.history], rtol=1e-3)
+
+
+def test_first_weights_leave_a_task_one_symbol_at_a_time():
+    plan = TrainingPlan(nn.STACKED, ("close",))
+    frames = list(training._start(plan)(iter([pd.DataFrame({"symbol": ["A", "B", "C"], "given": [None] * 3})])))
+    assert [len(frame) for frame in frames] == [1, 1, 1]

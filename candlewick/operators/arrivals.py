@@ -6,16 +6,34 @@ symbol's bars are taken in the order of their arrival.
 
 from __future__ import annotations
 
-from bisect import insort
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import MEASURES
 
-HOUR = pd.Timedelta(hours=1)
+HOUR_MICROS = 3_600_000_000
+
+
+def newest_arrived(arrived: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+    """For each place, those of the ``n`` last bars up to it that had arrived when its own bar did, in time order.
+
+    ``arrived`` has the rank of arrival of each bar, bars in time order. Every place must have that many. Most lie close before it, so the
+    search starts with ``2 * n`` bars and doubles for the places that need more.
+    """
+    found, left, reach = np.empty((len(places), n), np.int64), np.arange(len(places)), 2 * n
+    while len(left):
+        at = places[left, None] - np.arange(reach)
+        known = (at >= 0) & (arrived[at.clip(0)] <= arrived[places[left], None])
+        rank = known.cumsum(axis=1)
+        whole = rank[:, -1] >= n
+        taken = at[whole][known[whole] & (rank[whole] <= n)].reshape(-1, n)
+        found[left[whole]] = taken[:, ::-1]
+        left, reach = left[~whole], 2 * reach
+    return found
 
 
 def samples_as_known(rows: DataFrame, order: Sequence[str], time_step: int = 24) -> DataFrame:
@@ -28,21 +46,24 @@ def samples_as_known(rows: DataFrame, order: Sequence[str], time_step: int = 24)
     """
     arrival = F.struct(*order)
     first = rows.groupBy("symbol", "datetime").agg(F.min(arrival).alias("arrival"), F.min_by(F.struct(*MEASURES), arrival).alias("bar"))
-    flat = first.select("symbol", "datetime", *[F.col(f"arrival.{c}").alias(f"order_{i}") for i, c in enumerate(order)], "bar.*")
-
-    def cut(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values([f"order_{i}" for i in range(len(order))] + ["datetime"])
-        closes = dict(zip(series["datetime"], series["close"]))
-        newest: list[tuple] = []
-        samples = []
-        for row in series.itertuples():
-            leads = not newest or row.datetime > newest[-1][0]
-            insort(newest, (row.datetime, tuple(getattr(row, m) for m in MEASURES)))
-            del newest[:-time_step]
-            following = row.datetime + HOUR
-            if leads and len(newest) == time_step and following in closes:
-                samples.append((row.symbol, following, row.order_0, [list(values) for _, values in newest], closes[following]))
-        return pd.DataFrame(samples, columns=["symbol", "datetime", "known_at", "x", "label"])
-
-    schema = "symbol string, datetime timestamp, known_at timestamp, x array<array<double>>, label double"
-    return flat.withColumn("order_0", F.col("order_0").cast("timestamp")).groupBy("symbol").applyInPandas(cut, schema)
+    flat = first.select("symbol", F.unix_micros("datetime").alias("hour"), F.unix_micros(F.col("arrival")[order[0]].cast("timestamp")).alias("known_at"), "arrival", "bar.*")
+    # Arrivals are numbered here, so that tasks need not compare their order columns.
+    ranked = flat.withColumn("rank", F.row_number().over(Window.partitionBy("symbol").orderBy("arrival", "hour"))).drop("arrival")
+
+    def cut(series: pa.Table) -> pa.Table:
+        series = series.sort_by("hour")
+        hours, rank, known_at = (series[c].to_numpy() for c in ("hour", "rank", "known_at"))
+        values = np.column_stack([series[m].to_numpy() for m in MEASURES])
+        by_arrival = np.argsort(rank)
+        # In order of arrival, a bar leads if no earlier arrival is newer; places in time order serve as times.
+        leads = by_arrival[np.maximum.accumulate(by_arrival) == by_arrival]
+        following = np.searchsorted(hours, hours + HOUR_MICROS)
+        places = leads[(rank[leads] >= time_step) & (hours[following[leads].clip(max=len(hours) - 1)] == hours[leads] + HOUR_MICROS)]
+        after, window = following[places], newest_arrived(rank, places, time_step)
+        bars = pa.ListArray.from_arrays(np.arange(0, window.size * len(MEASURES) + 1, len(MEASURES), dtype=np.int32), values[window].ravel())
+        x = pa.ListArray.from_arrays(np.arange(0, window.size + 1, time_step, dtype=np.int32), bars)
+        columns = [series["symbol"].take(pa.array(places)), pa.array(hours[after]), pa.array(known_at[places]), x, pa.array(values[after, MEASURES.index("close")])]
+        return pa.table(columns, names=["symbol", "hour", "known_at", "x", "label"])
+
+    made = ranked.groupBy("symbol").applyInArrow(cut, "symbol string, hour long, known_at long, x array<array<double>>, label double")
+    return made.select("symbol", F.timestamp_micros("hour").alias("datetime"), F.timestamp_micros("known_at").alias("known_at"), "x", "label")

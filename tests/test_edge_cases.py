@@ -460,3 +460,14 @@ def test_an_hour_with_an_infinite_close_is_common(spark):
     bars = spark.createDataFrame([("S", hour, 2.0), ("S", hour + dt.timedelta(hours=1), float("inf"))], "symbol string, datetime timestamp, close double")
     row = evaluation.promotion(models, predictions, bars).first()
     assert row.common_hours == 2 and row.candidate_mse == float("inf") and not row.promote
+
+
+def test_newest_arrived_equals_a_search_by_hand():
+    from candlewick.operators.arrivals import newest_arrived
+
+    # Made-up arrivals: a long stretch of hours comes only at the end.
+    rng = np.random.default_rng(3)
+    rank = np.argsort(np.argsort(np.arange(400) + rng.exponential(5, 400) + np.where((np.arange(400) > 150) & (np.arange(400) < 280), 500, 0)))
+    places = np.array([p for p in range(400) if (rank[: p + 1] <= rank[p]).sum() >= 24])
+    expected = [[q for q in range(p + 1) if rank[q] <= rank[p]][-24:] for p in places]
+    assert newest_arrived(rank, places, 24).tolist() == expected

@@ -33,6 +33,24 @@ def test_gradients_match_finite_differences(kind):
         assert abs(numeric - grad[i]) <= 1e-5 * (abs(numeric) + abs(grad[i])) + 1e-9
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_a_layer_follows_its_gates_without_a_tanh_for_every_step(monkeypatch, dtype):
+    rng, tanh = np.random.default_rng(2), np.tanh
+    W, U, b = (rng.normal(size=shape).astype(dtype) for shape in ((1, 3, 16), (1, 4, 16), (1, 16)))
+    x = rng.normal(size=(1, 5, 6, 3)).astype(dtype)
+    x[0, :, 0] *= 1e9  # gates that are fully open or closed
+    h, c = np.zeros((2, 6, 4))
+    for t in range(5):
+        i, f, g, o = np.split(x[0, t].astype(float) @ W[0] + h @ U[0] + b[0], 4, axis=1)
+        logistic = lambda z: (1 + tanh(z / 2)) / 2
+        c = logistic(f) * c + logistic(i) * tanh(g)
+        h = logistic(o) * tanh(c)
+    # Its tanh takes several times as long as an exponential.
+    monkeypatch.setattr(np, "tanh", None)
+    assert np.allclose(nn._lstm_forward(x, W, U, b)[0][0, -1], h, atol=1e-5 if dtype == np.float32 else 1e-12)
+
+
 def test_weight_counts_follow_the_layer_sizes():
     assert nn.architecture(nn.STACKED, 5).size() == 51_651
     assert nn.architecture(nn.BIDIRECTIONAL, 5).size() == 110_551

@@ -171,6 +171,26 @@ def test_only_better_retrained_models_become_current(spark, workdir):
     assert rows["BBB"].stored_mse is None and not rows["BBB"].promoted
 
 
+def _models_given_to_retraining(monkeypatch):
+    """Let retraining return its models as they are, and note them."""
+    given = []
+
+    def unchanged(_, models):
+        given.append(models)
+        return models.withColumns({"best_epoch": F.lit(30), "n_train": F.lit(1).cast("long")})
+
+    monkeypatch.setattr(forecasting, "retrained", unchanged)
+    return given
+
+
+def test_compared_models_are_not_looked_up_again(spark, workdir, monkeypatch):
+    tables, given = _tables(spark, workdir), _models_given_to_retraining(monkeypatch)
+    models = forecasting.with_next_version(spark, tables, model_care.applicable_models(spark, tables))
+    rows = forecasting.retrained_and_compared(spark, forecasting.bars.finite_clean_bars(spark, tables), models, f"{workdir}/saved").collect()
+    assert len(rows) == 2 and all(r.stored_mse == r.retrained_mse and not r.promoted for r in rows)
+    assert not [path for path in given[0].inputFiles() if path.startswith(f"file://{tables}")]
+
+
 def test_a_losing_candidate_is_saved_but_never_loaded(spark, workdir):
     tables = _tables(spark, workdir)
     models = forecasting.with_next_version(spark, tables, model_care.applicable_models(spark, tables)).where("symbol = 'AAA'")

@@ -191,6 +191,12 @@ def test_compared_models_are_not_looked_up_again(spark, workdir, monkeypatch):
     assert not [path for path in given[0].inputFiles() if path.startswith(f"file://{tables}")]
 
 
+def test_warm_starts_look_their_models_up_once(spark, workdir, monkeypatch):
+    tables, given = _tables(spark, workdir), _models_given_to_retraining(monkeypatch)
+    assert sorted(r.version for r in forecasting.retrain_warm_start(spark, tables).collect()) == [2, 2]
+    assert not [path for path in given[0].inputFiles() if path.startswith(f"file://{tables}")]
+
+
 def test_a_losing_candidate_is_saved_but_never_loaded(spark, workdir):
     tables = _tables(spark, workdir)
     models = forecasting.with_next_version(spark, tables, model_care.applicable_models(spark, tables)).where("symbol = 'AAA'")

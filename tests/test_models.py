@@ -51,6 +51,22 @@ def test_a_layer_follows_its_gates_without_a_tanh_for_every_step(monkeypatch, dt
     assert np.allclose(nn._lstm_forward(x, W, U, b)[0][0, -1], h, atol=1e-5 if dtype == np.float32 else 1e-12)
 
 
+@pytest.mark.parametrize("kind", [nn.STACKED, nn.BIDIRECTIONAL])
+def test_batches_fill_whole_vectors_with_samples_of_no_weight(monkeypatch, kind):
+    rng, sizes, forward = np.random.default_rng(3), [], nn.Network.forward
+    arch = nn.Architecture(kind, 2, (4, 3, 2), dense_units=3)
+    x, y, first = rng.normal(size=(25, 6, 2)), rng.normal(size=25), nn.initial_weights(arch, 5)
+    expected, optimiser = first, nn.Adam(arch.size())
+    for rows in (slice(0, 20), slice(20, 25)):
+        net = nn.Network(arch, expected)
+        pred, state = net.forward(x[rows])
+        expected = optimiser.step(expected, net.backward(state, 2 / len(pred) * (pred - y[rows])))
+    monkeypatch.setattr(nn.Network, "forward", lambda net, batch: sizes.append(len(batch)) or forward(net, batch))
+    fitted, _ = nn.fit_epoch(arch, first, nn.Adam(arch.size()), x, y, np.arange(25), 20)
+    assert sizes == [32, 16]
+    assert np.allclose(fitted, expected, rtol=0, atol=1e-9)
+
+
 def test_weight_counts_follow_the_layer_sizes():
     assert nn.architecture(nn.STACKED, 5).size() == 51_651
     assert nn.architecture(nn.BIDIRECTIONAL, 5).size() == 110_551

op1_license_labels: clean each text once per pass

Symptom: The license scan spent most of its CPU time on turning texts into words, in all three of its passes over the documents.
Evidence: The plan held the regular expression twice in every projection, because a CASE named it in its test and in its result; the notice filter repeated it again, and words were cut from the cleaned text by a second regular expression. One cleaning of a text took half the time of the projection.
Fix: The spaced text is written so that it is computed once. Counting and matching split the lower-case text directly, and the passage of a block is joined once instead of once for each name.
Effect: at 0.6 GB of input CPU 632 -> 476 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4414 -> 2532 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 340 -> 279 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -64,10 +64,21 @@ class Notice(NamedTuple):
         return self.words[: len(self.words) - self.least + 1]
 
 
+def lower_case(text: str) -> Column:
+    """A text in lower case; empty if it is null."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def spaced_words(text: str) -> Column:
     """The lower-case words of a text, each between two blanks of its own; empty if there is none."""
-    spaced = F.btrim(F.regexp_replace(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), NO_WORD, "  "))
-    return F.when(spaced == "", "").otherwise(F.concat(F.lit(" "), spaced, F.lit(" ")))
+    spaced = F.btrim(F.regexp_replace(lower_case(text), NO_WORD, "  "))
+    # Unlike a CASE on ``spaced``, this cleans every text only once.
+    return F.coalesce(F.concat(F.lit(" "), F.nullif(spaced, F.lit("")), F.lit(" ")), F.lit(""))
+
+
+def listed_words(text: str) -> Column:
+    """The lower-case words of a text in their order; the first and the last may be empty."""
+    return F.split(lower_case(text), NO_WORD)
 
 
 def count_words(spaced: Column) -> Column:
@@ -81,7 +92,7 @@ def words_in_order(texts: DataFrame, notices: tuple[tuple[str, str], ...]) -> li
     Only these words are counted, so at most as many rows as there are of them reach the driver.
     """
     own = sorted({word for _, text in notices for word in text.split()})
-    words = texts.select(F.explode(F.split("spaced", " +")).alias("word")).where(F.col("word").isin(own))
+    words = texts.select(F.explode(listed_words("text")).alias("word")).where(F.col("word").isin(own))
     frequency = {row["word"]: row["n"] for row in words.groupBy("word").agg(F.count("*").alias("n")).collect()}
     return sorted(own, key=lambda word: (frequency.get(word, 0), word))
 
@@ -96,17 +107,18 @@ def matching_blocks(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
         ordered.append(Notice(label, distinct, math.ceil(containment * len(distinct) - 1e-9), names))
     literal = lambda words: F.array(*map(F.lit, words))
 
-    holding = texts.select("key", "digest", F.split(F.btrim("spaced"), " +").alias("words")).where(
-        F.arrays_overlap("words", literal(sorted({word for notice in ordered for word in notice.prefix()})))
-    )
+    first_words = literal(sorted({word for notice in ordered for word in notice.prefix()}))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - BLOCK_STEP - 1, F.lit(0)), F.lit(BLOCK_STEP))
+    listed = texts.select("key", "digest", F.array_remove(listed_words("text"), "").alias("words"))
+    passages = listed.select("key", "digest", "words", F.explode(F.when(F.arrays_overlap("words", first_words), starts)).alias("first_word")).select(
+        "key", "digest", "first_word", F.slice("words", F.col("first_word") + 1, 2 * BLOCK_STEP).alias("passage")
+    )
     # An intersection keeps the order of its first array, so a block's words come out in the common order.
-    passage = F.slice("words", F.col("first_word") + 1, 2 * BLOCK_STEP)
-    blocks = holding.select("key", "digest", "words", F.explode(starts).alias("first_word")).select(
+    blocks = passages.select(
         "key", "digest", "first_word",
-        F.array_intersect(literal(order), passage).alias("block"),
-        F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" ")).alias("passage"),
-    ).select("key", "digest", "first_word", "block", F.filter(literal(NAMES), lambda name: F.contains(F.col("passage"), F.concat(F.lit(" "), name, F.lit(" ")))).alias("held_names"))
+        F.array_intersect(literal(order), "passage").alias("block"),
+        F.concat(F.lit(" "), F.array_join("passage", " "), F.lit(" ")).alias("passage"),
+    ).select("key", "digest", "first_word", "block", F.array(*(F.when(F.contains("passage", F.lit(f" {name} ")), name) for name in NAMES)).alias("held_names"))
     prefixes = texts.sparkSession.createDataFrame(
         [(n.label, n.words, n.least, n.names, word, place) for n in ordered for place, word in enumerate(n.prefix())],
         "label string, notice array<string>, least int, names array<string>, word string, place int",
@@ -142,7 +154,7 @@ def scan_licenses(
     Null and empty texts have no words and no labels. Repeated rows get equal results, whatever their keys. Other
     columns are left out, so their names cannot clash.
     """
-    texts = docs.select(docs[key].alias("key"), spaced_words(text).alias("spaced")).withColumn("digest", F.xxhash64("spaced"))
+    texts = docs.select(docs[key].alias("key"), F.col(text).cast("string").alias("text")).withColumn("digest", F.xxhash64("text"))
     found = matching_blocks(texts, notices, containment).groupBy("key", "digest").agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("containment")
     )
@@ -156,12 +168,12 @@ def scan_licenses(
         after = count_words(F.substring_index(spaced, wanted, -1))
         last.append(F.when(there, count_words(spaced) - after - len(phrase.split())))
         labels.append(F.when(there, F.lit(label)))
-    base = texts.select(
+    base = texts.withColumn("spaced", spaced_words("text")).select(
         "key", "digest", count_words(spaced).alias("n_words"), sum(counts, F.lit(0)).cast("long").alias("n_base"),
-        F.least(*first).alias("first_word"), F.greatest(*last).alias("last_word"), F.array_compact(F.array(*labels)).alias("base"),
+        F.least(*first).alias("first_word"), F.greatest(*last).alias("last_word"), F.array(*labels).alias("base"),
     )
     joined = base.alias("b").join(found.alias("f"), F.col("b.key").eqNullSafe(F.col("f.key")) & (F.col("b.digest") == F.col("f.digest")), "left")
-    in_order = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    in_order = lambda names: F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), ",")
     return joined.select(
         F.col("b.key").alias(key), "n_words", "n_base", "first_word", "last_word",
         in_order(F.col("base")).alias("base_labels"),

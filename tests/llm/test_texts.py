@@ -46,6 +46,21 @@ def test_notices_match_by_containment(spark):
     assert sorted((r.doc_id or 0, r.labels, r.score) for r in found) == [(0, label, 1.0), (1, "", 0.0), (1, label, 1.0), (2, "", 0.0), (3, "", 0.0)]
 
 
+def test_license_scan_takes_odd_and_repeated_rows(spark):
+    notice = license_scan.NOTICES[1][1]
+    rows = [(None, None), (1, ""), (1, " .,- "), (2, f"--{notice}!"), (2, f"--{notice}!"), (2, notice.replace(" ", ", ")), (None, "\u00c9t\u00e9 (2)")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.labels, r.score) for r in found) == [
+        (0, 0, "", 0.0), (0, 2, "", 0.0), (1, 0, "", 0.0), (1, 0, "", 0.0), *[(2, 8, "mit", 1.0)] * 3
+    ]
+
+
+def test_license_scan_cleans_a_text_once_a_pass(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = license_scan.scan_licenses(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1 and plan.count("split(") == 1
+
+
 def test_notices_that_differ_in_a_name_are_told_apart(spark):
     notices = {label: text for label, text in reversed(license_scan.NOTICES)}
     cases = {

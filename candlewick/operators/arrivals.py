@@ -44,11 +44,13 @@ def samples_as_known(rows: DataFrame, order: Sequence[str], time_step: int = 24)
     did. A bar without one exactly an hour later gives no sample. Repeats collapse before the shuffle, so a symbol
     has one row an hour at most in its task.
     """
-    arrival = F.struct(*order)
-    first = rows.groupBy("symbol", "datetime").agg(F.min(arrival).alias("arrival"), F.min_by(F.struct(*MEASURES), arrival).alias("bar"))
-    flat = first.select("symbol", F.unix_micros("datetime").alias("hour"), F.unix_micros(F.col("arrival")[order[0]].cast("timestamp")).alias("known_at"), "arrival", "bar.*")
+    # The smallest of these is the first arrival together with its bar, so both shuffles carry its order columns once.
+    first = rows.groupBy("symbol", "datetime").agg(F.min(F.struct(*order, *MEASURES)).alias("first")).select("symbol", "datetime", "first.*")
     # Arrivals are numbered here, so that tasks need not compare their order columns.
-    ranked = flat.withColumn("rank", F.row_number().over(Window.partitionBy("symbol").orderBy("arrival", "hour"))).drop("arrival")
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(*order, "datetime"))
+    ranked = first.withColumn("rank", rank).select(
+        "symbol", F.unix_micros("datetime").alias("hour"), F.unix_micros(F.col(order[0]).cast("timestamp")).alias("known_at"), *MEASURES, "rank"
+    )
 
     def cut(series: pa.Table) -> pa.Table:
         series = series.sort_by("hour")

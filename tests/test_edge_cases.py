@@ -449,6 +449,18 @@ def test_samples_hold_only_what_had_arrived(spark):
     ]
 
 
+def test_repeated_and_unplaced_arrivals_keep_their_order(spark):
+    from candlewick.operators.arrivals import samples_as_known
+
+    start = dt.datetime(2026, 1, 1)
+    # Made-up arrivals at one time: the file, then the line decides; a missing file name comes first, and line 9 revises hour 0.
+    places = [(1, None, 5), (0, "a", 2), (2, "a", 10), (3, "b", 1), (0, "b", 9)]
+    rows = [("S", start + dt.timedelta(hours=h), *[float(line)] * 5, start, name, line) for h, name, line in places]
+    schema = "symbol string, datetime timestamp, open double, high double, low double, close double, volume double, received_at timestamp_ntz, file_name string, line_no int"
+    found = samples_as_known(spark.createDataFrame(rows * 2, schema).repartition(3), ("received_at", "file_name", "line_no"), 2).orderBy("datetime").collect()
+    assert [((r.datetime - start).seconds // 3600, [x[0] for x in r.x], r.label) for r in found] == [(3, [5, 10], 1)]
+
+
 def test_an_hour_with_an_infinite_close_is_common(spark):
     from candlewick.operators import evaluation
 

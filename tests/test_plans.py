@@ -30,6 +30,12 @@ def test_flagship_query_shuffles_twice(spark, sf001):
     assert tree.count("Exchange") == 2
 
 
+def test_arrivals_are_shuffled_with_one_copy_of_their_order(spark, sf001):
+    text = plan_text(bars.point_in_time_samples(spark, sf001))
+    assert text.split("\n\n")[0].count("Exchange") == 2
+    assert "Functions [1]: [partial_min(" in text
+
+
 def test_symbol_filter_reaches_the_scan(spark, sf001):
     text = plan_text(store.bars_for_symbol(spark, sf001))
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,VELQ)]" in text
